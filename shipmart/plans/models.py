@@ -16,13 +16,23 @@ from shipmart.sources.tables import dataset_root, publish, read_table
 
 
 class Models:
-    """Lazy model relations over one source folder."""
+    """Lazy model relations over one source folder, or over given raw DataFrames.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    ``tables`` maps raw table and lookup names (``raw_sales_orders``, ...,
+    ``carrier_mapping``) to DataFrames and takes precedence over the folder.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str | None = None,
+                 tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.tables = dict(tables or {})
 
     def raw(self, name: str) -> DataFrame:
+        if name in self.tables:
+            return self.tables[name]
+        if self.source_dir is None:
+            raise KeyError(f"no table {name!r}")
         return read_table(self.spark, self.source_dir, name)
 
     def stg_sales_orders(self) -> DataFrame:
