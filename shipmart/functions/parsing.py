@@ -51,20 +51,18 @@ def parse_dotted_date(c: str | Column) -> Column:
 def parse_dotted_timestamp(c: str | Column) -> Column:
     """day.month.year hour:minute:second (24-hour clock) as a zone-free timestamp.
 
-    The value is assembled from its parts with ``try_make_timestamp_ntz``, so
-    it is the same wall-clock time in every session time zone, including
-    inside daylight-saving gaps. Invalid or differently shaped text is NULL.
+    The date part is parsed as a date and the time of day is added as a
+    day-time interval, so the value is the same wall-clock time in every
+    session time zone, including inside daylight-saving gaps. Invalid or
+    differently shaped text is NULL.
     """
     s = strip_whitespace(c)
-    parts = F.split(s, r"[.: ]")
-
-    def part(i: int) -> Column:
-        return F.get(parts, i).cast("int")
-
-    return F.when(
-        s.rlike(DOTTED_TIMESTAMP) & (part(5) < 60),
-        F.try_make_timestamp_ntz(part(2), part(1), part(0), part(3), part(4), part(5)),
-    )
+    parts = F.split(s, " ", 2)
+    clock = F.split(F.get(parts, 1), ":")
+    hour, minute, second = (F.get(clock, i).cast("int") for i in range(3))
+    valid = s.rlike(DOTTED_TIMESTAMP) & (hour < 24) & (minute < 60) & (second < 60)
+    day = F.try_to_date(F.get(parts, 0), "d.M.yyyy")
+    return F.when(valid, day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour, minute, second))
 
 
 def parse_number(c: str | Column) -> Column:

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipmart.operators import kpis
+from shipmart.operators import kpis, risk
+from shipmart.plans import models
 from shipmart.plans.models import Models
 
 
@@ -140,3 +141,12 @@ def processing_hours_percentiles_approx(spark: SparkSession, source_dir: str) ->
 def distinct_customers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct customers per plant and order month."""
     return kpis.distinct_customers_approx(Models(spark, source_dir).stg_sales_orders())
+
+
+def late_delivery_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late-delivery probability of every open shipment, learned from delivered ones.
+
+    The fact is published first, so training and scoring both read the stored
+    table instead of rebuilding it.
+    """
+    return risk.late_delivery_risk(models.fct_logistics_performance(spark, source_dir))
