@@ -86,21 +86,32 @@ def join_milestones(orders: DataFrame, milestones: DataFrame) -> DataFrame:
 def join_shipments(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """Every tracking row of each order, and one row with empty tracking for the rest.
 
-    Written as an inner join plus an anti join rather than one left join: an
-    order with a huge number of tracking rows then sits on a side that adaptive
-    execution may split, and the anti join only needs each order id once.
+    ``orders`` must carry non-NULL ids. Written as an inner join plus an anti
+    join rather than one left join: an order with a huge number of tracking
+    rows then sits on a side that adaptive execution may split, and the anti
+    join only needs each order id once (the distinct ids combine before their
+    shuffle). Both joins start from the same orders, so that shuffle is
+    computed once and reused.
     """
     tracked = shipments.join(orders, "sales_document_id", "inner")
-    tracked_ids = shipments.select("sales_document_id").distinct()
+    tracked_ids = shipments.select("sales_document_id").where(F.col("sales_document_id").isNotNull()).distinct()
     untracked = orders.join(tracked_ids, "sales_document_id", "left_anti")
     return tracked.unionByName(untracked, allowMissingColumns=True)
 
 
 def orders_with_shipments(orders: DataFrame, milestones: DataFrame, shipments: DataFrame) -> DataFrame:
-    """One wide row per order and tracking row; backlog orders survive."""
-    enriched = join_milestones(orders.select(*ORDER_COLUMNS), milestones)
+    """One wide row per order and tracking row; backlog orders survive.
+
+    An order without an id matches neither milestones nor tracking (NULL never
+    equals anything), so such orders bypass both joins and keep empty columns.
+    """
+    key = F.col("sales_document_id")
+    projected = orders.select(*ORDER_COLUMNS)
+    keyed = join_milestones(projected.where(key.isNotNull()), milestones)
     tracking = shipments.select("sales_document_id", *TRACKING_COLUMNS)
-    return join_shipments(enriched, tracking).select(*ORDERS_WITH_SHIPMENTS_COLUMNS)
+    joined = join_shipments(keyed, tracking)
+    without_id = projected.where(key.isNull())
+    return joined.unionByName(without_id, allowMissingColumns=True).select(*ORDERS_WITH_SHIPMENTS_COLUMNS)
 
 
 def join_invoices(rows: DataFrame, totals: DataFrame) -> DataFrame:
