@@ -9,7 +9,7 @@ from shipmart.plans.models import Models
 def plan_text(df):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
+        df.explain(mode="simple")
     return out.getvalue()
 
 
