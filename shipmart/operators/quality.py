@@ -301,3 +301,22 @@ def repeated_order_ids(raw_orders: DataFrame) -> DataFrame:
                  F.count_distinct(whole_row).alias("distinct_rows"),
                  F.count_distinct(parse_dotted_date("erdat")).alias("distinct_order_dates"))
             .where(F.col("raw_rows") >= 2))
+
+
+def invoice_amount_variance(fact: DataFrame) -> DataFrame:
+    """Matched shipments whose invoiced total does not equal the tracked freight.
+
+    'matched' only says an invoice exists; this report compares the amounts.
+    variance_kind is the first that holds: 'no tracked freight', 'no invoiced
+    amount', 'billed more than once' (several postings), else 'amount differs'.
+    """
+    freight, total = F.col("freight_cost_jpy"), F.col("total_invoiced_amount_jpy")
+    differs = freight.isNull() | total.isNull() | (freight != total)
+    kind = (F.when(freight.isNull(), F.lit("no tracked freight"))
+            .when(total.isNull(), F.lit("no invoiced amount"))
+            .when(F.col("invoice_count") > 1, F.lit("billed more than once"))
+            .otherwise(F.lit("amount differs")))
+    return (fact.where((F.col("invoice_match_status") == MATCHED) & differs)
+            .select("shipment_id", "sales_order_id", "carrier_id", "invoice_count", "freight_cost_jpy",
+                    "total_invoiced_amount_jpy", (total - freight).alias("difference_jpy"),
+                    kind.alias("variance_kind")))

@@ -90,3 +90,8 @@ def repeated_order_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 def milestone_sequence_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose warehouse milestones run backwards."""
     return quality.milestone_sequence_check(Models(spark, source_dir).shipment_milestones())
+
+
+def invoice_amount_variance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Matched shipments whose invoiced total differs from the tracked freight."""
+    return quality.invoice_amount_variance(Models(spark, source_dir).fct_logistics_performance())
