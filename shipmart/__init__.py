@@ -17,4 +17,20 @@ Layout:
                    exports arrive in batches.
 """
 
+import sys
+
 __version__ = "0.1.0"
+
+
+def _ship_functions_by_value() -> None:
+    """Send this package's functions to Python workers by value.
+
+    The decoders that run inside ``mapInPandas`` then work on executors where
+    the package is not installed; workers only need pandas and pyarrow.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_functions_by_value()

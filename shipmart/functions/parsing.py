@@ -38,14 +38,19 @@ def strip_whitespace(c: str | Column) -> Column:
     return F.btrim(as_column(c), F.lit(WHITESPACE))
 
 
+def calendar_date(d: Column) -> Column:
+    """``d`` unless it falls in year 0, which no calendar has (and clients cannot represent)."""
+    return F.when(F.year(d) >= 1, d)
+
+
 def parse_dotted_date(c: str | Column) -> Column:
     """day.month.year with 1-2 digit day and month and a 4-digit year, else NULL.
 
-    ``04.07.2025`` and ``4.7.2025`` give 2025-07-04; ``31.02.2025``, ISO text
-    and ``TBD`` give NULL.
+    ``04.07.2025`` and ``4.7.2025`` give 2025-07-04; ``31.02.2025``, year
+    ``0000``, ISO text and ``TBD`` give NULL.
     """
     s = strip_whitespace(c)
-    return F.when(s.rlike(DOTTED_DATE), F.try_to_date(s, "d.M.yyyy"))
+    return F.when(s.rlike(DOTTED_DATE), calendar_date(F.try_to_date(s, "d.M.yyyy")))
 
 
 def parse_dotted_timestamp(c: str | Column) -> Column:
@@ -61,7 +66,7 @@ def parse_dotted_timestamp(c: str | Column) -> Column:
     clock = F.split(F.get(parts, 1), ":")
     hour, minute, second = (F.get(clock, i).cast("int") for i in range(3))
     valid = s.rlike(DOTTED_TIMESTAMP) & (hour < 24) & (minute < 60) & (second < 60)
-    day = F.try_to_date(F.get(parts, 0), "d.M.yyyy")
+    day = calendar_date(F.try_to_date(F.get(parts, 0), "d.M.yyyy"))
     return F.when(valid, day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour, minute, second))
 
 
@@ -109,7 +114,7 @@ def parse_mixed_date(c: str | Column) -> Column:
     """
     s = as_column(c)
     return F.coalesce(
-        F.when(s.rlike(SLASH_MONTH_FIRST), F.try_to_date(s, "M/d/yyyy")),
-        F.when(s.rlike(SLASH_YEAR_FIRST), F.try_to_date(s, "yyyy/M/d")),
+        F.when(s.rlike(SLASH_MONTH_FIRST), calendar_date(F.try_to_date(s, "M/d/yyyy"))),
+        F.when(s.rlike(SLASH_YEAR_FIRST), calendar_date(F.try_to_date(s, "yyyy/M/d"))),
         excel_serial_to_date(s),
     )

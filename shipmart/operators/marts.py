@@ -7,7 +7,7 @@ the fact a narrow projection over the shipment-cost rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipmart.functions import measures as M
@@ -108,19 +108,29 @@ def date_bounds(rows: DataFrame) -> DataFrame:
                     F.max(latest_known).alias("last_date"))
 
 
+def clip_to_bounds(first: Column, last: Column, max_days: int | None = None) -> Column:
+    """The spine's last day: ``last``, or at most ``max_days`` days after ``first``."""
+    if max_days is None:
+        return last
+    return F.least(last, F.date_add(first, max_days - 1))
+
+
 def date_spine(bounds: DataFrame, max_days: int | None = None) -> DataFrame:
     """Consecutive days from first_date to last_date; none when a bound is missing or reversed.
 
     ``max_days`` optionally stops the calendar early. The span is bounded by the
     date parsers (years 1 to 9999), so the spine is at most a few million rows.
     """
-    first, last = F.col("first_date"), F.col("last_date")
-    if max_days is not None:
-        last = F.least(last, F.date_add(first, max_days - 1))
+    first = F.col("first_date")
+    last = clip_to_bounds(first, F.col("last_date"), max_days)
     valid = first.isNotNull() & last.isNotNull() & (first <= last)
     return bounds.where(valid).select(F.explode(F.sequence(first, last)).alias("date_id"))
 
 
+def sort_calendar(calendar: DataFrame) -> DataFrame:
+    return calendar.orderBy("date_id")
+
+
 def dim_date(rows: DataFrame, max_days: int | None = None) -> DataFrame:
     """The calendar covering the data, ordered by date."""
-    return M.calendar_attributes(date_spine(date_bounds(rows), max_days)).orderBy("date_id")
+    return sort_calendar(M.calendar_attributes(date_spine(date_bounds(rows), max_days)))

@@ -8,15 +8,15 @@ stg_sales_orders_typed AS (
     SELECT
         vbeln AS sales_document_id,
         CASE WHEN regexp_full_match(trim(erdat, p.ws), '\d{1,2}\.\d{1,2}\.\d{4}')
-             THEN CAST(try_strptime(trim(erdat, p.ws), '%d.%m.%Y') AS DATE) END AS order_created_date,
+             THEN CAST((CASE WHEN year(try_strptime(trim(erdat, p.ws), '%d.%m.%Y')) >= 1 THEN try_strptime(trim(erdat, p.ws), '%d.%m.%Y') END) AS DATE) END AS order_created_date,
         kunnr AS customer_id,
         matnr AS material_id,
         TRY_CAST(TRY_CAST(trim(kwmeng, p.ws) AS DECIMAL(38,0)) AS BIGINT) AS order_quantity,
         werks AS plant_code,
         CASE WHEN regexp_full_match(trim(vdatu, p.ws), '\d{1,2}\.\d{1,2}\.\d{4}')
-             THEN CAST(try_strptime(trim(vdatu, p.ws), '%d.%m.%Y') AS DATE) END AS requested_delivery_date,
+             THEN CAST((CASE WHEN year(try_strptime(trim(vdatu, p.ws), '%d.%m.%Y')) >= 1 THEN try_strptime(trim(vdatu, p.ws), '%d.%m.%Y') END) AS DATE) END AS requested_delivery_date,
         CASE WHEN regexp_full_match(trim(edatu, p.ws), '\d{1,2}\.\d{1,2}\.\d{4}')
-             THEN CAST(try_strptime(trim(edatu, p.ws), '%d.%m.%Y') AS DATE) END AS schedule_line_date,
+             THEN CAST((CASE WHEN year(try_strptime(trim(edatu, p.ws), '%d.%m.%Y')) >= 1 THEN try_strptime(trim(edatu, p.ws), '%d.%m.%Y') END) AS DATE) END AS schedule_line_date,
         vsbed AS shipping_condition_code,
         lprio AS delivery_priority_code,
         auft_status AS order_status
@@ -44,7 +44,7 @@ stg_warehouse_events AS (
         lgnum AS warehouse_code,
         vorga AS process_type,
         CASE WHEN regexp_full_match(trim(confirm_ts, p.ws), '\d{1,2}\.\d{1,2}\.\d{4} \d{1,2}:\d{1,2}:\d{1,2}')
-             THEN CAST(try_strptime(trim(confirm_ts, p.ws), '%d.%m.%Y %H:%M:%S') AS TIMESTAMP) END AS confirmed_at,
+             THEN CAST((CASE WHEN year(try_strptime(trim(confirm_ts, p.ws), '%d.%m.%Y %H:%M:%S')) >= 1 THEN try_strptime(trim(confirm_ts, p.ws), '%d.%m.%Y %H:%M:%S') END) AS TIMESTAMP) END AS confirmed_at,
         TRY_CAST(TRY_CAST(trim(menge_conf, p.ws) AS DECIMAL(38,0)) AS BIGINT) AS quantity_confirmed
     FROM raw_warehouse_events, params p
 ),
@@ -55,25 +55,25 @@ stg_shipments AS (
         carrier AS carrier_raw,
         COALESCE(
             CASE WHEN regexp_full_match(ship_date, '\d{1,2}/\d{1,2}/\d{4}')
-                 THEN CAST(try_strptime(ship_date, '%m/%d/%Y') AS DATE) END,
+                 THEN CAST((CASE WHEN year(try_strptime(ship_date, '%m/%d/%Y')) >= 1 THEN try_strptime(ship_date, '%m/%d/%Y') END) AS DATE) END,
             CASE WHEN regexp_full_match(ship_date, '\d{4}/\d{1,2}/\d{1,2}')
-                 THEN CAST(try_strptime(ship_date, '%Y/%m/%d') AS DATE) END,
+                 THEN CAST((CASE WHEN year(try_strptime(ship_date, '%Y/%m/%d')) >= 1 THEN try_strptime(ship_date, '%Y/%m/%d') END) AS DATE) END,
             CASE WHEN TRY_CAST(TRY_CAST(trim(ship_date, p.ws) AS DECIMAL(38,0)) AS BIGINT) BETWEEN 1 AND 2958465
                  THEN DATE '1899-12-30' + CAST(TRY_CAST(TRY_CAST(trim(ship_date, p.ws) AS DECIMAL(38,0)) AS BIGINT) AS INTEGER) END
         ) AS ship_date,
         COALESCE(
             CASE WHEN regexp_full_match(planned_delivery_date, '\d{1,2}/\d{1,2}/\d{4}')
-                 THEN CAST(try_strptime(planned_delivery_date, '%m/%d/%Y') AS DATE) END,
+                 THEN CAST((CASE WHEN year(try_strptime(planned_delivery_date, '%m/%d/%Y')) >= 1 THEN try_strptime(planned_delivery_date, '%m/%d/%Y') END) AS DATE) END,
             CASE WHEN regexp_full_match(planned_delivery_date, '\d{4}/\d{1,2}/\d{1,2}')
-                 THEN CAST(try_strptime(planned_delivery_date, '%Y/%m/%d') AS DATE) END,
+                 THEN CAST((CASE WHEN year(try_strptime(planned_delivery_date, '%Y/%m/%d')) >= 1 THEN try_strptime(planned_delivery_date, '%Y/%m/%d') END) AS DATE) END,
             CASE WHEN TRY_CAST(TRY_CAST(trim(planned_delivery_date, p.ws) AS DECIMAL(38,0)) AS BIGINT) BETWEEN 1 AND 2958465
                  THEN DATE '1899-12-30' + CAST(TRY_CAST(TRY_CAST(trim(planned_delivery_date, p.ws) AS DECIMAL(38,0)) AS BIGINT) AS INTEGER) END
         ) AS planned_delivery_date,
         COALESCE(
             CASE WHEN regexp_full_match(actual_delivery_date, '\d{1,2}/\d{1,2}/\d{4}')
-                 THEN CAST(try_strptime(actual_delivery_date, '%m/%d/%Y') AS DATE) END,
+                 THEN CAST((CASE WHEN year(try_strptime(actual_delivery_date, '%m/%d/%Y')) >= 1 THEN try_strptime(actual_delivery_date, '%m/%d/%Y') END) AS DATE) END,
             CASE WHEN regexp_full_match(actual_delivery_date, '\d{4}/\d{1,2}/\d{1,2}')
-                 THEN CAST(try_strptime(actual_delivery_date, '%Y/%m/%d') AS DATE) END,
+                 THEN CAST((CASE WHEN year(try_strptime(actual_delivery_date, '%Y/%m/%d')) >= 1 THEN try_strptime(actual_delivery_date, '%Y/%m/%d') END) AS DATE) END,
             CASE WHEN TRY_CAST(TRY_CAST(trim(actual_delivery_date, p.ws) AS DECIMAL(38,0)) AS BIGINT) BETWEEN 1 AND 2958465
                  THEN DATE '1899-12-30' + CAST(TRY_CAST(TRY_CAST(trim(actual_delivery_date, p.ws) AS DECIMAL(38,0)) AS BIGINT) AS INTEGER) END
         ) AS actual_delivery_date,
@@ -91,9 +91,9 @@ stg_carrier_invoices AS (
         lifnr AS vendor_id,
         regexp_replace(vbeln_ref, '[^0-9]', '', 'g') AS shipment_ref_standardized,
         CASE WHEN regexp_full_match(trim(budat, p.ws), '\d{1,2}\.\d{1,2}\.\d{4}')
-             THEN CAST(try_strptime(trim(budat, p.ws), '%d.%m.%Y') AS DATE) END AS posting_date,
+             THEN CAST((CASE WHEN year(try_strptime(trim(budat, p.ws), '%d.%m.%Y')) >= 1 THEN try_strptime(trim(budat, p.ws), '%d.%m.%Y') END) AS DATE) END AS posting_date,
         CASE WHEN regexp_full_match(trim(rechnungsdatum, p.ws), '\d{1,2}\.\d{1,2}\.\d{4}')
-             THEN CAST(try_strptime(trim(rechnungsdatum, p.ws), '%d.%m.%Y') AS DATE) END AS invoice_date,
+             THEN CAST((CASE WHEN year(try_strptime(trim(rechnungsdatum, p.ws), '%d.%m.%Y')) >= 1 THEN try_strptime(trim(rechnungsdatum, p.ws), '%d.%m.%Y') END) AS DATE) END AS invoice_date,
         TRY_CAST(TRY_CAST(trim(wrbtr, p.ws) AS DECIMAL(38,0)) AS BIGINT) AS invoice_amount_jpy,
         waers AS currency_code
     FROM raw_carrier_invoices, params p

@@ -16,9 +16,9 @@ def one_column(spark, values, fn, type_="string"):
 
 def test_dotted_date(spark):
     got = one_column(spark, ["04.07.2025", "4.7.2025", " 4.7.2025 ", "31.02.2025", "00.00.0000",
-                             "2025-07-04", "004.07.2025", "4.7.25", "TBD", None], P.parse_dotted_date)
+                             "2025-07-04", "004.07.2025", "4.7.25", "TBD", "1.1.0000", None], P.parse_dotted_date)
     d = dt.date(2025, 7, 4)
-    assert got == [d, d, d, None, None, None, None, None, None, None]
+    assert got == [d, d, d, None, None, None, None, None, None, None, None]
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Tokyo"])

@@ -2,12 +2,13 @@
 
 import pytest
 
-from shipmart.plans import analytics, models, quality
+from shipmart.plans import analytics, build, models, quality
 from shipmart.plans.reference_sql import available, reference_sql
 from tests.oracle import assert_same
 
 JOBS = {name: getattr(mod, name) for mod in (models, analytics, quality) for name in dir(mod)
         if name in set(available())}
+JOBS["build_star_schema"] = build.build_star_schema_job
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
