@@ -13,6 +13,11 @@ the key, rewriting only the buckets the batch touched:
 
 Because the emitted rows carry complete values, replaying a batch after a
 failure writes the same buckets again: the sink is idempotent.
+
+The cost of a micro-batch is the size of the buckets it touches. Hash buckets
+spread keys evenly, so a batch touching many keys rewrites most buckets; when
+keys arrive roughly in order (sequential order ids), ``key_prefix_buckets``
+groups neighbouring keys so a batch rewrites only a few buckets.
 """
 
 from __future__ import annotations
@@ -43,9 +48,18 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def bucket_of(keys: Sequence[str], buckets: int):
+    """Hash bucket of the key columns (NULL keys hash to a fixed bucket)."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def key_prefix_buckets(width: int):
+    """Bucket by the first ``width`` characters of the first key, for keys that arrive in order."""
+    def bucket(keys: Sequence[str], buckets: int):
+        # the letter keeps partition values text when the table is read back
+        return F.concat(F.lit("k"), F.coalesce(F.substring(F.col(keys[0]), 1, width), F.lit("")))
+    return bucket
+
+
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -53,11 +67,12 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
+def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS,
+                  bucketing=bucket_of) -> None:
     """Replace the rows of ``keys`` present in ``updates`` in the table at ``path``; add new keys."""
     spark = updates.sparkSession
     checkpoint_root(spark)
-    updates = updates.withColumn(BUCKET_COLUMN, bucket_of(keys, buckets))
+    updates = updates.withColumn(BUCKET_COLUMN, bucketing(keys, buckets))
     current = _existing(spark, path)
     if current is None:
         merged = updates
@@ -79,12 +94,12 @@ def read_upserted(spark: SparkSession, path: str) -> DataFrame:
 
 def start_upsert_stream(aggregated: DataFrame, path: str, keys: Sequence[str], checkpoint: str,
                         available_now: bool = True, buckets: int = DEFAULT_BUCKETS,
-                        query_name: str | None = None) -> StreamingQuery:
+                        query_name: str | None = None, bucketing=bucket_of) -> StreamingQuery:
     """Run a streaming aggregation in update mode into a keyed upsert table."""
     use_rocksdb_state(aggregated.sparkSession)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, path, keys, buckets)
+        upsert_by_key(batch, path, keys, buckets, bucketing)
 
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))

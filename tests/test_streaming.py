@@ -59,3 +59,14 @@ def test_invoice_totals_stream_counts_repeats_once_per_posting(spark, tmp_path):
                            [[rows[:2]], [rows[2:4], rows[4:]]])
     want = invoice_totals(stg_carrier_invoices(text_frame(spark, rows, INVOICE_COLS)))
     assert normalise(got.select(*want.columns).collect()) == normalise(want.collect())
+
+
+def test_prefix_buckets_give_the_same_table(spark, tmp_path):
+    from shipmart.streaming.upsert import key_prefix_buckets, upsert_by_key
+    rows = text_frame(spark, EVENTS + LATE_EVENTS, EVENT_COLS)
+    want = shipment_milestones(stg_warehouse_events(rows))
+    path = str(tmp_path / "t")
+    for part in (EVENTS, EVENTS + LATE_EVENTS):
+        upsert_by_key(shipment_milestones(stg_warehouse_events(text_frame(spark, part, EVENT_COLS))), path,
+                      ["sales_document_id"], bucketing=key_prefix_buckets(2))
+    assert normalise(read_upserted(spark, path).select(*want.columns).collect()) == normalise(want.collect())
