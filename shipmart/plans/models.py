@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shipmart.operators import intermediate, marts, staging
-from shipmart.sources.tables import dataset_root, publish, read_table
+from shipmart.sources.tables import dataset_root, publish, read_table, spread_input
 
 
 class Models:
@@ -39,7 +39,8 @@ class Models:
         return staging.stg_sales_orders(self.raw("raw_sales_orders"))
 
     def stg_warehouse_events(self) -> DataFrame:
-        return staging.stg_warehouse_events(self.raw("raw_warehouse_events"))
+        """The event log is the largest export and the most parsing per row; spread thin inputs first."""
+        return staging.stg_warehouse_events(spread_input(self.raw("raw_warehouse_events")))
 
     def stg_shipments(self) -> DataFrame:
         return staging.stg_shipments(self.raw("raw_transport_tracking"))

@@ -33,6 +33,19 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrived in fewer splits than the cluster has cores.
+
+    A single large file or row group is read by one task; when the rows then
+    carry CPU-heavy parsing, a round-robin repartition lets every core share
+    it. Large inputs already come in many splits and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def dataset_key(source_dir: str) -> str:
     """A stable folder name for the outputs built from one source folder."""
     path = os.path.abspath(source_dir) if "://" not in source_dir else source_dir
