@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shipmart.operators import intermediate, marts, staging
 from shipmart.sources.tables import dataset_root, publish, read_table, spread_input
 
+SPREAD_TABLE = "raw_warehouse_events"
+
 
 class Models:
     """Lazy model relations over one source folder, or over given raw DataFrames.
@@ -29,18 +31,21 @@ class Models:
         self.tables = dict(tables or {})
 
     def raw(self, name: str) -> DataFrame:
+        """A raw table or lookup. The event log, the largest export with the most parsing per row,
+        is spread across cores when its scan is thinner than the cluster."""
         if name in self.tables:
-            return self.tables[name]
-        if self.source_dir is None:
+            df = self.tables[name]
+        elif self.source_dir is None:
             raise KeyError(f"no table {name!r}")
-        return read_table(self.spark, self.source_dir, name)
+        else:
+            df = read_table(self.spark, self.source_dir, name)
+        return spread_input(df) if name == SPREAD_TABLE else df
 
     def stg_sales_orders(self) -> DataFrame:
         return staging.stg_sales_orders(self.raw("raw_sales_orders"))
 
     def stg_warehouse_events(self) -> DataFrame:
-        """The event log is the largest export and the most parsing per row; spread thin inputs first."""
-        return staging.stg_warehouse_events(spread_input(self.raw("raw_warehouse_events")))
+        return staging.stg_warehouse_events(self.raw("raw_warehouse_events"))
 
     def stg_shipments(self) -> DataFrame:
         return staging.stg_shipments(self.raw("raw_transport_tracking"))
