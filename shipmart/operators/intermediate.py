@@ -43,6 +43,36 @@ SHIPMENT_COSTS_COLUMNS = ORDERS_WITH_SHIPMENTS_COLUMNS + INVOICE_TOTAL_COLUMNS +
 # Rows without a shipment reference can never match an invoice; their join key
 # is spread over this many synthetic values so they do not pile up in one task.
 NULL_KEY_SPREAD = 4096
+# A key carried by more rows than this is hot: its rows bypass the shuffle join.
+HOT_KEY_ROWS = 1_000_000
+# At most this many hot keys are routed around the shuffle (their partner rows are broadcast).
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> list:
+    """Non-NULL values of ``key`` carried by more than ``min_rows`` rows.
+
+    The count combines on the map side and only the hot values (at most
+    ``limit``) reach the driver. With more hot values than that, no single
+    value dominates and an empty list is returned.
+    """
+    found = (df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > min_rows)
+             .select(key).limit(limit + 1).collect())
+    return [r[0] for r in found] if len(found) <= limit else []
+
+
+def join_unique(big: DataFrame, unique: DataFrame, key: str, how: str, hot: list) -> DataFrame:
+    """``big`` joined to ``unique`` (at most one row per key), hot keys split from the shuffle.
+
+    Rows of the hot keys join a broadcast of their few partner rows, so no
+    task receives a hot key's rows; all other rows take the shuffle join.
+    """
+    if not hot:
+        return big.join(unique, key, how)
+    is_hot = F.col(key).isin(*hot)
+    cold = big.where(~is_hot | F.col(key).isNull()).join(unique, key, how)
+    warm = big.where(is_hot).join(F.broadcast(unique.where(is_hot)), key, how)
+    return cold.unionByName(warm)
 
 
 def milestone_aggregates(step: Column, at: Column, quantity: Column, warehouse: Column) -> list[Column]:
@@ -83,23 +113,26 @@ def join_milestones(orders: DataFrame, milestones: DataFrame) -> DataFrame:
     return orders.join(milestones, "sales_document_id", "left")
 
 
-def join_shipments(orders: DataFrame, shipments: DataFrame) -> DataFrame:
+def join_shipments(orders: DataFrame, shipments: DataFrame, hot_orders: list | None = None) -> DataFrame:
     """Every tracking row of each order, and one row with empty tracking for the rest.
 
-    ``orders`` must carry non-NULL ids. Written as an inner join plus an anti
-    join rather than one left join: an order with a huge number of tracking
-    rows then sits on a side that adaptive execution may split, and the anti
-    join only needs each order id once (the distinct ids combine before their
-    shuffle). Both joins start from the same orders, so that shuffle is
-    computed once and reused.
+    ``orders`` must carry non-NULL ids (one row each). Written as an inner
+    join plus an anti join rather than one left join: tracking rows of hot
+    orders then join a broadcast of those few orders instead of piling into
+    one task, and the anti join only needs each order id once (the distinct
+    ids combine before their shuffle). Both joins start from the same orders,
+    so that shuffle is computed once and reused.
     """
-    tracked = shipments.join(orders, "sales_document_id", "inner")
+    if hot_orders is None:
+        hot_orders = hot_keys(shipments, "sales_document_id")
+    tracked = join_unique(shipments, orders, "sales_document_id", "inner", hot_orders)
     tracked_ids = shipments.select("sales_document_id").where(F.col("sales_document_id").isNotNull()).distinct()
     untracked = orders.join(tracked_ids, "sales_document_id", "left_anti")
     return tracked.unionByName(untracked, allowMissingColumns=True)
 
 
-def orders_with_shipments(orders: DataFrame, milestones: DataFrame, shipments: DataFrame) -> DataFrame:
+def orders_with_shipments(orders: DataFrame, milestones: DataFrame, shipments: DataFrame,
+                          hot_orders: list | None = None) -> DataFrame:
     """One wide row per order and tracking row; backlog orders survive.
 
     An order without an id matches neither milestones nor tracking (NULL never
@@ -109,29 +142,37 @@ def orders_with_shipments(orders: DataFrame, milestones: DataFrame, shipments: D
     projected = orders.select(*ORDER_COLUMNS)
     keyed = join_milestones(projected.where(key.isNotNull()), milestones)
     tracking = shipments.select("sales_document_id", *TRACKING_COLUMNS)
-    joined = join_shipments(keyed, tracking)
+    joined = join_shipments(keyed, tracking, hot_orders)
     without_id = projected.where(key.isNull())
     return joined.unionByName(without_id, allowMissingColumns=True).select(*ORDERS_WITH_SHIPMENTS_COLUMNS)
 
 
-def join_invoices(rows: DataFrame, totals: DataFrame) -> DataFrame:
+def join_invoices(rows: DataFrame, totals: DataFrame, hot_refs: list | None = None) -> DataFrame:
     """Add invoice totals by cleaned reference; the totals are unique, so no fan-out.
 
     NULL references never match; they get a synthetic key that no digits-only
-    reference can equal, which spreads them across tasks.
+    reference can equal, which spreads them across tasks. Hot references
+    (``hot_refs``, found from ``rows`` when not given) join a broadcast of
+    their totals.
     """
     ref = F.col("shipment_ref_standardized")
+    if hot_refs is None:
+        hot_refs = hot_keys(rows, "shipment_ref_standardized")
     spread = F.pmod(F.xxhash64("sales_document_id", "carrier_raw", "ship_date", "freight_cost_jpy",
                                "destination_city"), F.lit(NULL_KEY_SPREAD))
     keyed = rows.withColumn("_ref_key", F.coalesce(ref, F.concat(F.lit("~"), spread.cast("string"))))
     right = totals.where(ref.isNotNull()).select(
         ref.alias("_ref_key"), *INVOICE_TOTAL_COLUMNS)
-    return keyed.join(right, "_ref_key", "left").drop("_ref_key")
+    return join_unique(keyed, right, "_ref_key", "left", hot_refs).drop("_ref_key")
 
 
-def shipment_costs(rows: DataFrame, totals: DataFrame) -> DataFrame:
-    """Invoice totals and match status for every order-shipment row."""
-    joined = join_invoices(rows, totals)
+def shipment_costs(rows: DataFrame, totals: DataFrame, hot_refs: list | None = None) -> DataFrame:
+    """Invoice totals and match status for every order-shipment row.
+
+    Pass ``hot_refs`` (for example ``hot_keys`` over the cleaned tracking
+    rows) when ``rows`` is an expensive plan rather than a stored table.
+    """
+    joined = join_invoices(rows, totals, hot_refs)
     status = invoice_match_status("invoice_count", "actual_delivery_date", "ship_date")
     return joined.select(*ORDERS_WITH_SHIPMENTS_COLUMNS, *INVOICE_TOTAL_COLUMNS,
                          status.alias("invoice_match_status"))

@@ -64,7 +64,9 @@ class Models:
             self.stg_sales_orders(), self.shipment_milestones(), self.stg_shipments())
 
     def shipment_costs(self) -> DataFrame:
-        return intermediate.shipment_costs(self.orders_with_shipments(), self.invoice_totals())
+        """Hot references are found from the tracking rows, which carry every reference the rows can hold."""
+        hot_refs = intermediate.hot_keys(self.stg_shipments(), "shipment_ref_standardized")
+        return intermediate.shipment_costs(self.orders_with_shipments(), self.invoice_totals(), hot_refs)
 
     def fct_logistics_performance(self) -> DataFrame:
         return marts.fct_logistics_performance(
