@@ -61,6 +61,20 @@ def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int =
     return [r[0] for r in found] if len(found) <= limit else []
 
 
+def hot_keys_by_column(df: DataFrame, columns: list[str], min_rows: int = HOT_KEY_ROWS,
+                       limit: int = MAX_HOT_KEYS) -> dict[str, list]:
+    """``hot_keys`` for several key columns of one table, counted in a single pass."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("_column"), F.col(c).cast("string").alias("_value"))
+                                for c in columns]))
+    found = (df.select(pairs.alias("_p")).select("_p._column", "_p._value").where(F.col("_value").isNotNull())
+             .groupBy("_column", "_value").count().where(F.col("count") > min_rows)
+             .limit(limit * len(columns) + 1).collect())
+    out: dict[str, list] = {c: [] for c in columns}
+    for r in found:
+        out[r["_column"]].append(r["_value"])
+    return {c: (v if len(v) <= limit else []) for c, v in out.items()}
+
+
 def join_unique(big: DataFrame, unique: DataFrame, key: str, how: str, hot: list) -> DataFrame:
     """``big`` joined to ``unique`` (at most one row per key), hot keys split from the shuffle.
 

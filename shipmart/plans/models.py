@@ -29,6 +29,7 @@ class Models:
         self.spark = spark
         self.source_dir = source_dir
         self.tables = dict(tables or {})
+        self._hot: dict[str, list] | None = None
 
     def raw(self, name: str) -> DataFrame:
         """A raw table or lookup. The event log, the largest export with the most parsing per row,
@@ -59,14 +60,25 @@ class Models:
     def invoice_totals(self) -> DataFrame:
         return intermediate.invoice_totals(self.stg_carrier_invoices())
 
+    def hot_tracking_keys(self) -> dict[str, list]:
+        """Hot order ids and shipment references of the tracking rows, counted once per instance.
+
+        Tracking rows carry every reference an order-shipment row can hold, so
+        both joins take their hot keys from this one key-only pass.
+        """
+        if self._hot is None:
+            self._hot = intermediate.hot_keys_by_column(
+                self.stg_shipments(), ["sales_document_id", "shipment_ref_standardized"])
+        return self._hot
+
     def orders_with_shipments(self) -> DataFrame:
         return intermediate.orders_with_shipments(
-            self.stg_sales_orders(), self.shipment_milestones(), self.stg_shipments())
+            self.stg_sales_orders(), self.shipment_milestones(), self.stg_shipments(),
+            self.hot_tracking_keys()["sales_document_id"])
 
     def shipment_costs(self) -> DataFrame:
-        """Hot references are found from the tracking rows, which carry every reference the rows can hold."""
-        hot_refs = intermediate.hot_keys(self.stg_shipments(), "shipment_ref_standardized")
-        return intermediate.shipment_costs(self.orders_with_shipments(), self.invoice_totals(), hot_refs)
+        return intermediate.shipment_costs(self.orders_with_shipments(), self.invoice_totals(),
+                                           self.hot_tracking_keys()["shipment_ref_standardized"])
 
     def fct_logistics_performance(self) -> DataFrame:
         return marts.fct_logistics_performance(

@@ -61,6 +61,9 @@ def test_hot_keys_keep_exact_results_under_skew_splitting(spark):
         hot_orders = intermediate.hot_keys(shipments, "sales_document_id", min_rows=100)
         hot_refs = intermediate.hot_keys(shipments, "shipment_ref_standardized", min_rows=20)
         assert hot_orders == ["0000"] and sorted(hot_refs) == [str(9000 + j) for j in range(7)]
+        both = intermediate.hot_keys_by_column(shipments, ["sales_document_id", "shipment_ref_standardized"],
+                                               min_rows=20)
+        assert both["sales_document_id"] == ["0000"] and sorted(both["shipment_ref_standardized"]) == sorted(hot_refs)
         rows_ = intermediate.orders_with_shipments(orders, milestones, shipments, hot_orders)
         costs = intermediate.shipment_costs(rows_, totals, hot_refs)
         got = costs.drop("invoice_match_status")
