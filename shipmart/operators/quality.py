@@ -111,15 +111,51 @@ def failure_count(tables: dict[str, DataFrame], table: str, column: str, test: s
     return failing_values(tables, table, column, test).agg(F.count(F.lit(1)).alias("failures"))
 
 
+def _test_rows(values: list[tuple[str, str, str, Column]]) -> Column:
+    """Rows (table_name, column_name, test_name, failures) from one-row aggregate columns."""
+    return F.inline(F.array(*[
+        F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.lit(k).alias("test_name"),
+                 v.cast("long").alias("failures"))
+        for t, c, k, v in values
+    ]))
+
+
 def run_data_tests(fact: DataFrame, dim_carrier: DataFrame, dim_warehouse: DataFrame) -> DataFrame:
-    """Exactly ten rows (table_name, column_name, test_name, failures); 0 is a pass."""
-    tables = {FACT: fact, DIM_CARRIER: dim_carrier, DIM_WAREHOUSE: dim_warehouse}
-    return union_all([
+    """Exactly ten rows (table_name, column_name, test_name, failures); 0 is a pass.
+
+    The fact is read twice whatever its size: one pass evaluates every
+    row-level test (NULL keys, both relationships against broadcast dimension
+    keys, accepted statuses), one grouped pass finds repeated shipment ids.
+    """
+    carriers = bounded_broadcast(dim_carrier.select(F.col("carrier_id").alias("_carrier_key")).distinct())
+    warehouses = bounded_broadcast(dim_warehouse.select(F.col("warehouse_id").alias("_warehouse_key")).distinct())
+    status = F.col("shipment_status")
+    row_level = (fact.select("shipment_id", "sales_order_id", "carrier_id", "warehouse_id", "shipment_status")
+                 .join(carriers, F.col("carrier_id") == F.col("_carrier_key"), "left")
+                 .join(warehouses, F.col("warehouse_id") == F.col("_warehouse_key"), "left")
+                 .agg(F.count_if(F.col("shipment_id").isNull()).alias("id_null"),
+                      F.count_if(F.col("sales_order_id").isNull()).alias("order_null"),
+                      F.count_if(F.col("carrier_id").isNotNull() & F.col("_carrier_key").isNull()).alias("carrier_rel"),
+                      F.count_if(F.col("warehouse_id").isNotNull() & F.col("_warehouse_key").isNull())
+                      .alias("warehouse_rel"),
+                      F.count_distinct(F.when(~status.isin(*ACCEPTED_STATUSES), status)).alias("status_bad")))
+    fact_rows = row_level.select(_test_rows([
+        (FACT, "shipment_id", "not_null", F.col("id_null")),
+        (FACT, "sales_order_id", "not_null", F.col("order_null")),
+        (FACT, "carrier_id", "relationships", F.col("carrier_rel")),
+        (FACT, "warehouse_id", "relationships", F.col("warehouse_rel")),
+        (FACT, "shipment_status", "accepted_values", F.col("status_bad")),
+    ]))
+    unique_rows = check_unique(fact, "shipment_id").agg(F.count(F.lit(1)).alias("n")).select(
+        _test_rows([(FACT, "shipment_id", "unique", F.col("n"))]))
+    tables = {DIM_CARRIER: dim_carrier, DIM_WAREHOUSE: dim_warehouse}
+    dim_rows = [
         failure_count(tables, t, c, k).select(
             F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.lit(k).alias("test_name"),
             F.col("failures"))
-        for t, c, k in DECLARED_TESTS
-    ])
+        for t, c, k in DECLARED_TESTS if t != FACT
+    ]
+    return union_all([unique_rows, fact_rows] + dim_rows)
 
 
 def data_test_failing_rows(fact: DataFrame, dim_carrier: DataFrame, dim_warehouse: DataFrame) -> DataFrame:
