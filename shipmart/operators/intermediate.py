@@ -56,14 +56,23 @@ def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int =
     ``limit``) reach the driver. With more hot values than that, no single
     value dominates and an empty list is returned.
     """
+    if not _may_hold(df, min_rows):
+        return []
     found = (df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > min_rows)
              .select(key).limit(limit + 1).collect())
     return [r[0] for r in found] if len(found) <= limit else []
 
 
+def _may_hold(df: DataFrame, min_rows: int) -> bool:
+    """Whether ``df`` has more than ``min_rows`` rows (a bare, bounded row count)."""
+    return df.limit(min_rows + 1).count() > min_rows
+
+
 def hot_keys_by_column(df: DataFrame, columns: list[str], min_rows: int = HOT_KEY_ROWS,
                        limit: int = MAX_HOT_KEYS) -> dict[str, list]:
     """``hot_keys`` for several key columns of one table, counted in a single pass."""
+    if not _may_hold(df, min_rows):
+        return {c: [] for c in columns}
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("_column"), F.col(c).cast("string").alias("_value"))
                                 for c in columns]))
     found = (df.select(pairs.alias("_p")).select("_p._column", "_p._value").where(F.col("_value").isNotNull())
