@@ -1,6 +1,7 @@
 """Run one shipmart job from the command line, e.g. under spark-submit.
 
-    spark-submit -m shipmart fct_logistics_performance /data/exports --output /lake/out/fact
+    spark-submit --py-files shipmart.zip shipmart/__main__.py fct_logistics_performance /data/exports \
+        --output /lake/out/fact
     python -m shipmart kpi_summary /data/exports --show
 
 ``source_dir`` holds the raw tables and lookups as ``<name>.parquet``. The
