@@ -41,6 +41,8 @@ JOBS = {
     "warehouse_monthly_kpis": analytics.warehouse_monthly_kpis,
     "invoice_match_status_counts": analytics.invoice_match_status_counts,
     "invoice_amount_variance": quality.invoice_amount_variance,
+    "currency_anomaly_report": quality.currency_anomaly_report,
+    "carrier_invoice_accuracy": quality.carrier_invoice_accuracy,
     "late_delivery_risk_model": analytics.late_delivery_risk_model,
     "run_data_tests": quality.run_data_tests,
     "data_test_failing_rows": quality.data_test_failing_rows,

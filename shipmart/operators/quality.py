@@ -255,7 +255,11 @@ def _orphans(rows: DataFrame, key: str, parents: DataFrame, parent_key: str, sou
 
 def orphan_records_report(orders: DataFrame, events: DataFrame, shipments: DataFrame,
                           invoices: DataFrame, order_shipments: DataFrame) -> DataFrame:
-    """Events, tracking rows and invoices that the left joins drop because nothing matches."""
+    """Events, tracking rows and invoices that the left joins drop because nothing matches.
+
+    ``order_shipments`` supplies the shipment references invoices can match:
+    the order-shipment rows, or just the tracking rows of existing orders.
+    """
     return union_all([
         _orphans(events.select("sales_document_id"), "sales_document_id", orders, "sales_document_id", "events"),
         _orphans(shipments.select("sales_document_id"), "sales_document_id", orders, "sales_document_id",
@@ -356,3 +360,34 @@ def invoice_amount_variance(fact: DataFrame) -> DataFrame:
             .select("shipment_id", "sales_order_id", "carrier_id", "invoice_count", "freight_cost_jpy",
                     "total_invoiced_amount_jpy", (total - freight).alias("difference_jpy"),
                     kind.alias("variance_kind")))
+
+
+def currency_anomaly_report(invoices: DataFrame, order_shipments: DataFrame) -> DataFrame:
+    """Invoice postings not in exactly 'JPY' (other currencies, other spellings, NULL).
+
+    Invoice totals add amounts regardless of currency, so each such posting
+    distorts the yen total of the shipment it reaches; reaches_shipment tells
+    whether its cleaned reference matches any order-shipment row.
+    """
+    refs = order_shipments.select(F.col("shipment_ref_standardized").alias("_ref")) \
+        .where(F.col("_ref").isNotNull()).distinct()
+    odd = invoices.where(~F.coalesce(F.col("currency_code") == "JPY", F.lit(False)))
+    return (odd.join(refs, F.col("shipment_ref_standardized") == F.col("_ref"), "left")
+            .select("invoice_document_id", "shipment_ref_standardized", "currency_code", "invoice_amount_jpy",
+                    F.col("_ref").isNotNull().alias("reaches_shipment")))
+
+
+def carrier_invoice_accuracy(fact: DataFrame) -> DataFrame:
+    """Per carrier: matched shipments, those billed exactly the tracked freight, and the yen gap.
+
+    Only matched rows with both a freight cost and an invoiced total are
+    compared; difference_jpy sums invoiced minus tracked over them.
+    """
+    freight, total = F.col("freight_cost_jpy"), F.col("total_invoiced_amount_jpy")
+    compared = fact.where((F.col("invoice_match_status") == MATCHED) & freight.isNotNull() & total.isNotNull())
+    return compared.groupBy("carrier_id").agg(
+        F.count(F.lit(1)).alias("compared"),
+        F.count_if(freight == total).alias("billed_exactly"),
+        F.try_divide(F.count_if(freight == total), F.count(F.lit(1))).alias("exact_billing_rate"),
+        F.sum(total - freight).alias("difference_jpy"),
+    )

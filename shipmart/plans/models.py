@@ -10,6 +10,7 @@ the stored table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shipmart.operators import intermediate, marts, staging
 from shipmart.sources.tables import dataset_root, publish, read_table, spread_input
@@ -54,6 +55,15 @@ class Models:
     def stg_carrier_invoices(self) -> DataFrame:
         return staging.stg_carrier_invoices(self.raw("raw_carrier_invoices"))
 
+    def tracked_shipments(self) -> DataFrame:
+        """Tracking rows of existing orders: the shipment references order-shipment rows carry.
+
+        Cheaper than orders_with_shipments when only the references matter:
+        no event aggregation, only a semi join on order ids.
+        """
+        ids = self.stg_sales_orders().select("sales_document_id").where(F.col("sales_document_id").isNotNull())
+        return self.stg_shipments().join(ids, "sales_document_id", "left_semi")
+
     def shipment_milestones(self) -> DataFrame:
         return intermediate.shipment_milestones(self.stg_warehouse_events())
 

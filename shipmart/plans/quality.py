@@ -66,7 +66,7 @@ def orphan_records_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events, tracking rows and invoices dropped by the left joins."""
     m = Models(spark, source_dir)
     return quality.orphan_records_report(m.stg_sales_orders(), m.stg_warehouse_events(), m.stg_shipments(),
-                                         m.stg_carrier_invoices(), m.orders_with_shipments())
+                                         m.stg_carrier_invoices(), m.tracked_shipments())
 
 
 def split_shipment_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,3 +95,14 @@ def milestone_sequence_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def invoice_amount_variance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Matched shipments whose invoiced total differs from the tracked freight."""
     return quality.invoice_amount_variance(Models(spark, source_dir).fct_logistics_performance())
+
+
+def currency_anomaly_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoice postings in a currency other than exactly JPY."""
+    m = Models(spark, source_dir)
+    return quality.currency_anomaly_report(m.stg_carrier_invoices(), m.tracked_shipments())
+
+
+def carrier_invoice_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per carrier: share of matched shipments billed exactly the tracked freight."""
+    return quality.carrier_invoice_accuracy(Models(spark, source_dir).fct_logistics_performance())

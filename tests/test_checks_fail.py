@@ -85,3 +85,25 @@ def test_unresolved_references(spark):
                                                m.raw("warehouse_mapping")).collect()
     assert sorted((r.kind, r.raw_value, r.n_rows) for r in rows) == [("carrier", "Unknown Co", 1),
                                                                     ("plant", "9000", 1)]
+
+
+def test_non_yen_postings_are_reported(spark):
+    from tests.test_golden import INVOICE_COLS, INVOICES
+    invoices = INVOICES + [("005", "V1", "SH-11", "09.07.2025", "09.07.2025", "80", "USD", "1000", "2025", "RE", "T",
+                            "J1", "x"),
+                           ("006", "V1", "SH77", "09.07.2025", "09.07.2025", "80", "jpy", "1000", "2025", "RE", "T",
+                            "J1", "x")]
+    m = models(spark)
+    staged = m.stg_carrier_invoices().unionByName(
+        Models(spark, tables={"raw_carrier_invoices": text_frame(spark, invoices[4:], INVOICE_COLS)})
+        .stg_carrier_invoices())
+    rows = quality.currency_anomaly_report(staged, m.tracked_shipments()).collect()
+    assert sorted((r.invoice_document_id, r.currency_code, r.reaches_shipment) for r in rows) == [
+        ("005", "USD", True), ("006", "jpy", False)]
+
+
+def test_exact_billing_per_carrier(spark):
+    rows = {r.carrier_id: r for r in quality.carrier_invoice_accuracy(models(spark).fct_logistics_performance())
+            .collect()}
+    assert (rows["DHL"].compared, rows["DHL"].billed_exactly, rows["DHL"].difference_jpy) == (1, 1, 0)
+    assert (rows["YAMATO"].compared, rows["YAMATO"].billed_exactly, rows["YAMATO"].difference_jpy) == (1, 0, 8000)
