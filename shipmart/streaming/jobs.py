@@ -23,6 +23,19 @@ from shipmart.streaming.upsert import start_upsert_stream
 FILES_PER_BATCH = 1
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A child session (same cluster) whose shuffle partitions size the streaming state.
+
+    The number of state partitions is fixed when a checkpoint is first
+    created, so it is chosen here rather than inherited from whatever batch
+    setting the session has: one partition per core by default.
+    """
+    session = spark.newSession()
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", str(parts))
+    return session
+
+
 def arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of raw export rows from the Parquet files that land in ``folder``."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -56,21 +69,24 @@ def invoice_totals_stream(invoices: DataFrame) -> DataFrame:
 
 
 def stream_shipment_milestones(spark: SparkSession, folder: str, schema: StructType, table: str,
-                               checkpoint: str) -> StreamingQuery:
+                               checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
     """Upsert one row per order into the milestone table as event files arrive."""
-    return start_upsert_stream(milestone_stream(arrivals(spark, folder, schema)), table,
+    session = stream_session(spark, state_partitions)
+    return start_upsert_stream(milestone_stream(arrivals(session, folder, schema)), table,
                                ["sales_document_id"], checkpoint)
 
 
 def stream_goods_issue_throughput(spark: SparkSession, folder: str, schema: StructType, table: str,
-                                  checkpoint: str) -> StreamingQuery:
+                                  checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
     """Upsert hourly goods-issue windows per warehouse code as event files arrive."""
-    return start_upsert_stream(goods_issue_stream(arrivals(spark, folder, schema)), table,
+    session = stream_session(spark, state_partitions)
+    return start_upsert_stream(goods_issue_stream(arrivals(session, folder, schema)), table,
                                ["warehouse_code", "window_start"], checkpoint)
 
 
 def stream_invoice_totals(spark: SparkSession, folder: str, schema: StructType, table: str,
-                          checkpoint: str) -> StreamingQuery:
+                          checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
     """Upsert per-reference invoice totals as posting files arrive."""
-    return start_upsert_stream(invoice_totals_stream(arrivals(spark, folder, schema)), table,
-                               ["shipment_ref_standardized"], checkpoint)
+    session = stream_session(spark, state_partitions)
+    return start_upsert_stream(invoice_totals_stream(arrivals(session, folder, schema)), table,
+                               ["shipment_ref_standardized"], checkpoint)
\ No newline at end of file
