@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipmart.llm import packing, quality, repeated_text, secret_scan, simhash
+from shipmart.llm import (
+    inner_product_join,
+    neighbour_forest,
+    packing,
+    quality,
+    repeated_text,
+    secret_scan,
+    simhash,
+    url_rules,
+    web_archive,
+    word_pieces,
+)
 from shipmart.sources.tables import read_table
 
 
@@ -33,3 +44,29 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality scores of all documents, learned from the labelled ones."""
     return quality.quality_scores(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nearest neighbours by cosine of every fiftieth embedding, among all."""
+    return neighbour_forest.nearest_neighbours(read_table(spark, source_dir, "embeddings"))
+
+
+def highest_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The exact highest inner products of every fiftieth embedding with all others."""
+    return inner_product_join.highest_products(read_table(spark, source_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back through the merged index."""
+    captures = web_archive.archive_pages(read_table(spark, source_dir, "pages"))
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "file", "offset")
+
+
+def encoded_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents as SentencePiece ids."""
+    return word_pieces.encode_texts(read_table(spark, source_dir, "documents"))
+
+
+def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The URL rule and verdict for every page."""
+    return url_rules.judge_urls(read_table(spark, source_dir, "pages"), url_rules.default_rules(spark))
