@@ -83,7 +83,7 @@ def class_moments(docs: DataFrame, labels: DataFrame) -> dict[int, tuple[int, np
     """
     @arrow_udf("array<double>")
     def measured(texts: pa.Array) -> pa.Array:
-        return pa.array([statistics(t) for t in texts.to_pylist()], pa.list_(pa.float64()))
+        return pa.array([statistics(t.as_py()) for t in texts], pa.list_(pa.float64()))
 
     size = len(STATISTICS)
     values = docs.select("doc_id", measured("text").alias("x")).join(labels.where("quality IN (0, 1)").select("doc_id", "quality"), "doc_id")
@@ -98,7 +98,7 @@ def _scored(model: Discriminant | None):
     def scored(texts: pa.Array) -> pa.Array:
         if model is None or not len(texts):
             return pa.array([0.5] * len(texts), pa.float64())
-        return pa.array(model.score(np.array([statistics(t) for t in texts.to_pylist()])))
+        return pa.array(model.score(np.array([statistics(t.as_py()) for t in texts])))
     return scored
 
 

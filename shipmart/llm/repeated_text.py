@@ -31,8 +31,8 @@ from shipmart.llm.suffix_sort import suffix_order
 WINDOW = 200
 GRAM = 24
 #: Stretches that one suffix sort holds; a gram with more of them is settled window by window.
-SORT_ROWS = 20_000
-_BLOCK = 1 << 20
+SORT_ROWS = 10_000
+_BLOCK = 1 << 18
 _BASE, _MIX = np.uint64(0xD1342543DE82EF95), np.uint64(0xFF51AFD7ED558CCD)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
@@ -260,8 +260,8 @@ def _keep(window: int):
     @arrow_udf("struct<kept binary, n_spans long>")
     def kept(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         out, counts = [], []
-        for text, starts in zip(texts.to_pylist(), repeats.to_pylist()):
-            data, end, parts, runs = (text or "").encode(), 0, [], removed_runs(starts, window)
+        for text, starts in zip(texts, repeats):
+            data, end, parts, runs = (text.as_py() or "").encode(), 0, [], removed_runs(starts.as_py(), window)
             for a, b in runs:
                 parts.append(data[end:a])
                 end = b
@@ -311,5 +311,5 @@ def remove_repeated_text(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 def _decoded():
     @arrow_udf("string")
     def decoded(kept: pa.Array) -> pa.Array:
-        return pa.array([x.decode("utf-8", "ignore") for x in kept.to_pylist()], pa.string())
+        return pa.array([x.as_py().decode("utf-8", "ignore") for x in kept], pa.string())
     return decoded

@@ -178,8 +178,8 @@ def redact_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFra
     @arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
         out = []
-        for text in texts.to_pylist():
-            parts, end = [], 0
+        for text in texts:
+            text, parts, end = text.as_py(), [], 0
             for _, _, stop, start in secrets(text, strengths):
                 if stop > end:
                     parts += [text[end:max(start, end)], PLACEHOLDER if start >= end else ""]
