@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipmart.llm.storage import store
+from shipmart.llm.storage import steady_sample, store
 from shipmart.llm.vectors import BLOCK_ROWS, answers, best_rows, few_of_each, is_query, matrix, usable_vectors
 
 #: Queries that a group should have, and the most pivots there may be.
@@ -53,7 +53,7 @@ def highest_products(table: DataFrame, count: int = 5, every: int = 50, scale: i
     if not asked:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     wanted = min(MOST_PIVOTS, math.ceil(asked / group_queries))
-    pivots = matrix(distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(wanted).toArrow()["v"])
+    pivots = matrix(steady_sample(distinct, asked, wanted, "vec_id").toArrow()["v"])
     squares = (pivots ** 2).sum(1)
     longest = data.agg(F.max(F.expr("aggregate(v, 0D, (s, x) -> s + double(x) * x)"))).first()[0]
 

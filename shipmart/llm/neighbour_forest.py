@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipmart.llm.storage import store
+from shipmart.llm.storage import steady_sample, store
 from shipmart.llm.vectors import answers, best_rows, few_of_each, is_query, matrix, usable_vectors
 
 #: Vectors that the trees are grown on, those with the smallest hashes of their ids.
@@ -102,7 +102,7 @@ def nearest_neighbours(table: DataFrame, count: int = 5, every: int = 50, trees:
     rows = store(usable_vectors(table, "x").where(norm > 0).distinct(), "vectors")
     data = few_of_each(rows, count + 1)
     total = rows.count()
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).toArrow()
+    sample = steady_sample(rows, total, sample_rows, "vec_id").toArrow()
     if not total:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     points = matrix(sample["v"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shipmart.sources.tables import checkpoint_root
 
@@ -23,3 +24,14 @@ def store(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def steady_sample(df: DataFrame, total: int, rows: int, *keys: str) -> DataFrame:
+    """At most ``rows`` of the ``total`` rows, those with the smallest hashes of ``keys``.
+
+    Reruns pick the same rows. Tasks first drop what can't be among them, so the
+    driver merges little more than the sample, however many tasks there are.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(1 << 40))
+    likely = df.where(place < int((1 << 40) * min(1.0, (1.2 * rows + 100) / max(total, 1))))
+    return likely.orderBy(place, *keys).limit(rows)

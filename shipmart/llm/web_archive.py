@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipmart.llm.loser_tree import merge_runs
-from shipmart.llm.storage import new_folder, store
+from shipmart.llm.storage import new_folder, steady_sample, store
 
 #: Shorter payloads are always written out.
 LEAST_SHARED_BYTES = 100
@@ -150,7 +150,8 @@ def archive_pages(pages: DataFrame, folder: str | None = None, captured_at: str
     spark = pages.sparkSession
     folder = folder or new_folder(spark, "archives")
     write_archives(pages, folder, captured_at)
-    sample = pages.select("url", F.col("page_id").cast("long").alias("page_id")).orderBy(F.xxhash64("page_id", "url")).limit(BOUND_PAGES).collect()
+    total = pages.count()
+    sample = steady_sample(pages.select(F.col("page_id").cast("long"), "url"), total, BOUND_PAGES, "page_id", "url").collect()
     keys = sorted(_order((url_key(r.url), captured_at, r.page_id)) for r in sample)
-    ranges = min(-(-pages.count() // RANGE_CAPTURES), len(keys))
+    ranges = min(-(-total // RANGE_CAPTURES), len(keys))
     return capture_index(spark, folder, [keys[i * len(keys) // ranges] for i in range(1, ranges)])
