@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 WHITESPACE = " \t\n\r\f\u000b"
 
 # Shapes accepted by the parsers, matched against the whole (trimmed) text.
-DOTTED_DATE = r"^\d{1,2}\.\d{1,2}\.\d{4}$"
-DOTTED_TIMESTAMP = r"^\d{1,2}\.\d{1,2}\.\d{4} \d{1,2}:\d{1,2}:\d{1,2}$"
-SLASH_MONTH_FIRST = r"^\d{1,2}/\d{1,2}/\d{4}$"
-SLASH_YEAR_FIRST = r"^\d{4}/\d{1,2}/\d{1,2}$"
+DOTTED_DATE = r"^\d{1,2}\.\d{1,2}\.\d{4}\z"
+DOTTED_TIMESTAMP = r"^\d{1,2}\.\d{1,2}\.\d{4} \d{1,2}:\d{1,2}:\d{1,2}\z"
+SLASH_MONTH_FIRST = r"^\d{1,2}/\d{1,2}/\d{4}\z"
+SLASH_YEAR_FIRST = r"^\d{4}/\d{1,2}/\d{1,2}\z"
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Spreadsheet serial day numbers count days after this date (45842 is 2025-07-04).
 SERIAL_EPOCH = "1899-12-30"
@@ -64,7 +65,7 @@ def parse_dotted_timestamp(c: str | Column) -> Column:
     s = strip_whitespace(c)
     parts = F.split(s, " ", 2)
     clock = F.split(F.get(parts, 1), ":")
-    hour, minute, second = (F.get(clock, i).cast("int") for i in range(3))
+    hour, minute, second = (F.get(clock, i).try_cast("int") for i in range(3))
     valid = s.rlike(DOTTED_TIMESTAMP) & (hour < 24) & (minute < 60) & (second < 60)
     day = calendar_date(F.try_to_date(F.get(parts, 0), "d.M.yyyy"))
     return F.when(valid, day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour, minute, second))
@@ -73,10 +74,11 @@ def parse_dotted_timestamp(c: str | Column) -> Column:
 def parse_number(c: str | Column) -> Column:
     """Decimal text (sign, fraction, exponent) rounded half away from zero to a bigint.
 
-    ``12.5`` is 13, ``-12.5`` is -13, ``1e2`` is 100. Commas, symbols, letters
-    and values beyond 64 bits give NULL.
+    ``12.5`` is 13, ``-12.5`` is -13, ``1e2`` is 100. Commas, symbols, letters,
+    digits of other scripts and values beyond 64 bits give NULL.
     """
-    return strip_whitespace(c).try_cast("decimal(38,0)").try_cast("bigint")
+    s = strip_whitespace(c)
+    return F.when(s.rlike(DECIMAL), s.try_cast("decimal(38,0)").try_cast("bigint"))
 
 
 def parse_money(c: str | Column) -> Column:

@@ -40,48 +40,29 @@ ORDERS_WITH_SHIPMENTS_COLUMNS = (
 INVOICE_TOTAL_COLUMNS = ("invoice_count", "total_invoiced_amount_jpy", "first_invoice_date")
 SHIPMENT_COSTS_COLUMNS = ORDERS_WITH_SHIPMENTS_COLUMNS + INVOICE_TOTAL_COLUMNS + ("invoice_match_status",)
 
-# Rows without a shipment reference can never match an invoice; their join key
-# is spread over this many synthetic values so they do not pile up in one task.
-NULL_KEY_SPREAD = 4096
-# A key carried by more rows than this is hot: its rows bypass the shuffle join.
-HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys are routed around the shuffle (their partner rows are broadcast).
-MAX_HOT_KEYS = 10_000
+# A key is hot if it holds more than this share of all rows, so there are fewer than 1 / HOT_SHARE of them.
+HOT_SHARE = 1e-4
+# Keys with fewer rows than this fit in any task.
+HOT_KEY_ROWS = 100_000
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, limit: int = MAX_HOT_KEYS) -> list:
-    """Non-NULL values of ``key`` carried by more than ``min_rows`` rows.
-
-    The count combines on the map side and only the hot values (at most
-    ``limit``) reach the driver. With more hot values than that, no single
-    value dominates and an empty list is returned.
-    """
-    if not _may_hold(df, min_rows):
-        return []
-    found = (df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > min_rows)
-             .select(key).limit(limit + 1).collect())
-    return [r[0] for r in found] if len(found) <= limit else []
+def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
+    """Non-NULL values of the text column ``key`` that hold too many rows for one task."""
+    return hot_keys_by_column(df, [key], min_rows)[key]
 
 
-def _may_hold(df: DataFrame, min_rows: int) -> bool:
-    """Whether ``df`` has more than ``min_rows`` rows (a bare, bounded row count)."""
-    return df.limit(min_rows + 1).count() > min_rows
+def hot_keys_by_column(df: DataFrame, columns: list[str], min_rows: int = HOT_KEY_ROWS) -> dict[str, list]:
+    """``hot_keys`` for several text columns of one table, counted in a single pass.
 
-
-def hot_keys_by_column(df: DataFrame, columns: list[str], min_rows: int = HOT_KEY_ROWS,
-                       limit: int = MAX_HOT_KEYS) -> dict[str, list]:
-    """``hot_keys`` for several key columns of one table, counted in a single pass."""
-    if not _may_hold(df, min_rows):
-        return {c: [] for c in columns}
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("_column"), F.col(c).cast("string").alias("_value"))
-                                for c in columns]))
+    The counts combine on the map side. Since each hot key holds more than
+    HOT_SHARE of the rows, at most 1 / HOT_SHARE values a column reach the driver,
+    whatever the data look like.
+    """
+    least = max(min_rows, int(df.count() * HOT_SHARE))
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("_column"), F.col(c).alias("_value")) for c in columns]))
     found = (df.select(pairs.alias("_p")).select("_p._column", "_p._value").where(F.col("_value").isNotNull())
-             .groupBy("_column", "_value").count().where(F.col("count") > min_rows)
-             .limit(limit * len(columns) + 1).collect())
-    out: dict[str, list] = {c: [] for c in columns}
-    for r in found:
-        out[r["_column"]].append(r["_value"])
-    return {c: (v if len(v) <= limit else []) for c, v in out.items()}
+             .groupBy("_column", "_value").count().where(F.col("count") > least).collect())
+    return {c: [r["_value"] for r in found if r["_column"] == c] for c in columns}
 
 
 def join_unique(big: DataFrame, unique: DataFrame, key: str, how: str, hot: list) -> DataFrame:
@@ -181,8 +162,7 @@ def join_invoices(rows: DataFrame, totals: DataFrame, hot_refs: list | None = No
     ref = F.col("shipment_ref_standardized")
     if hot_refs is None:
         hot_refs = hot_keys(rows, "shipment_ref_standardized")
-    spread = F.pmod(F.xxhash64("sales_document_id", "carrier_raw", "ship_date", "freight_cost_jpy",
-                               "destination_city"), F.lit(NULL_KEY_SPREAD))
+    spread = F.xxhash64("sales_document_id", "carrier_raw", "ship_date", "freight_cost_jpy", "destination_city")
     keyed = rows.withColumn("_ref_key", F.coalesce(ref, F.concat(F.lit("~"), spread.cast("string"))))
     right = totals.where(ref.isNotNull()).select(
         ref.alias("_ref_key"), *INVOICE_TOTAL_COLUMNS)

@@ -12,7 +12,7 @@ arrive.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipmart.functions.measures import NOT_YET_SHIPPED, days_between, seconds_between
@@ -297,3 +297,34 @@ def distinct_customers_approx(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"),
         F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("customers"),
     )
+
+
+def daily_backlog_by_warehouse(fact: DataFrame) -> DataFrame:
+    """Rows entering and leaving each warehouse's backlog per day, and what is in it at the day's end.
+
+    A row enters on its order date and leaves on its ship date, or on the order
+    date if that is later. Changes are summed per warehouse and day first, so the
+    running totals only go over days.
+    """
+    shipped = F.col("ship_date").isNotNull()
+    rows = fact.where(F.col("order_date").isNotNull() & (shipped | is_backlog()))
+    units = F.coalesce("order_quantity", F.lit(0))
+    enters = F.struct(F.col("order_date").alias("day"), F.lit(1).alias("into"), F.lit(0).alias("out"), units.alias("units"))
+    leaves = F.struct(F.greatest("order_date", "ship_date").alias("day"), F.lit(0).alias("into"), F.lit(1).alias("out"), (-units).alias("units"))
+    changes = rows.select("warehouse_id", F.explode(F.when(shipped, F.array(enters, leaves)).otherwise(F.array(enters))).alias("c"))
+    daily = changes.groupBy("warehouse_id", "c.day").agg(
+        F.sum("c.into").alias("orders_in"), F.sum("c.out").alias("orders_out"), F.sum("c.units").alias("units"))
+    so_far = Window.partitionBy("warehouse_id").orderBy("day")
+    return daily.select("warehouse_id", "day", "orders_in", "orders_out",
+                        F.sum(F.col("orders_in") - F.col("orders_out")).over(so_far).alias("backlog_orders"),
+                        F.sum("units").over(so_far).alias("backlog_units"))
+
+
+def delivery_delay_by_destination(fact: DataFrame) -> DataFrame:
+    """On-time rate and mean delay of delivered rows per destination city and carrier.
+
+    ``fact`` also carries the tracking row's destination_city, compared as exact text.
+    """
+    return fact.where(F.col("actual_delivery_date").isNotNull()).groupBy("destination_city", "carrier_id").agg(
+        F.count(F.lit(1)).alias("delivered"), F.count_if(_on_time()).alias("on_time"),
+        (F.count_if(_on_time()) / F.count(F.lit(1))).alias("on_time_delivery_rate"), F.avg("delay_days").alias("avg_delay_days"))

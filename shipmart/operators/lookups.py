@@ -2,7 +2,7 @@
 
 A lookup is broadcast only after its row count has been checked against a
 bound; above the bound the join is left to the planner, which then shuffles
-both sides. The check reads at most ``max_rows + 1`` rows.
+both sides.
 """
 
 from __future__ import annotations
@@ -16,8 +16,7 @@ MAX_BROADCAST_ROWS = 200_000
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``F.broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def lookup_join(df: DataFrame, lookup: DataFrame, condition: Column, how: str = "left",

@@ -44,9 +44,12 @@ def resolve_warehouse(df: DataFrame, warehouse_mapping: DataFrame) -> DataFrame:
         .drop("_plant_code")
 
 
-def fct_logistics_performance(costs: DataFrame, carrier_mapping: DataFrame,
-                              warehouse_mapping: DataFrame) -> DataFrame:
-    """The 31-column fact: one row per shipment, or per order that has not shipped."""
+def fct_logistics_performance(costs: DataFrame, carrier_mapping: DataFrame, warehouse_mapping: DataFrame,
+                              also: tuple[str, ...] = ()) -> DataFrame:
+    """The 31-column fact: one row per shipment, or per order that has not shipped.
+
+    ``also`` names columns of ``costs`` to keep beside them.
+    """
     joined = resolve_warehouse(resolve_carrier(costs, carrier_mapping), warehouse_mapping)
     c = F.col
     return joined.select(
@@ -82,6 +85,7 @@ def fct_logistics_performance(costs: DataFrame, carrier_mapping: DataFrame,
         M.on_time_delivery_flag("actual_delivery_date", "requested_delivery_date").alias("on_time_delivery_flag"),
         M.order_accuracy_flag("quantity_picked", "order_quantity").alias("order_accuracy_flag"),
         M.invoice_match_flag("invoice_match_status").alias("invoice_match_flag"),
+        *also,
     )
 
 

@@ -248,8 +248,9 @@ def reconcile(raw_orders: DataFrame, orders: DataFrame, events: DataFrame, shipm
 
 def _orphans(rows: DataFrame, key: str, parents: DataFrame, parent_key: str, source: str) -> DataFrame:
     parent_keys = parents.select(F.col(parent_key).alias("_parent_key")).distinct()
-    orphans = rows.join(parent_keys, F.col(key) == F.col("_parent_key"), "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("orphan_rows"), F.count_distinct(key).alias("orphan_keys")) \
+    counted = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    orphans = counted.join(parent_keys, F.col(key) == F.col("_parent_key"), "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("orphan_rows"), F.count(key).alias("orphan_keys")) \
         .select(F.lit(source).alias("source"), "orphan_rows", "orphan_keys")
 
 
@@ -288,12 +289,12 @@ def unresolved_reference_report(shipments: DataFrame, orders: DataFrame, carrier
 def split_shipment_report(orders: DataFrame, shipments: DataFrame) -> DataFrame:
     """Orders matched by two or more tracking rows, which fan out in the fact."""
     ids = orders.select("sales_document_id").where(F.col("sales_document_id").isNotNull()).distinct()
-    return (shipments.join(ids, "sales_document_id", "left_semi")
-            .groupBy("sales_document_id")
-            .agg(F.count(F.lit(1)).alias("tracking_rows"),
-                 F.count_distinct("shipment_ref_standardized").alias("distinct_refs"),
-                 F.sum("freight_cost_jpy").alias("freight_total_jpy"))
-            .where(F.col("tracking_rows") >= 2))
+    per_ref = shipments.groupBy("sales_document_id", "shipment_ref_standardized").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("freight_cost_jpy").alias("_freight"))
+    per_order = per_ref.groupBy("sales_document_id").agg(
+        F.sum("_rows").alias("tracking_rows"), F.count("shipment_ref_standardized").alias("distinct_refs"),
+        F.sum("_freight").alias("freight_total_jpy"))
+    return per_order.where(F.col("tracking_rows") >= 2).join(ids, "sales_document_id", "left_semi")
 
 
 # Parsed raw columns: table -> [(column, parser)], as staging defines them.
@@ -391,3 +392,24 @@ def carrier_invoice_accuracy(fact: DataFrame) -> DataFrame:
         F.try_divide(F.count_if(freight == total), F.count(F.lit(1))).alias("exact_billing_rate"),
         F.sum(total - freight).alias("difference_jpy"),
     )
+
+
+def warehouse_code_mismatch(orders: DataFrame, events: DataFrame, warehouse_mapping: DataFrame,
+                            warehouse_numbers: DataFrame) -> DataFrame:
+    """Orders whose warehouse tasks ran in another warehouse than their plant maps to.
+
+    Events are counted per order and warehouse number first, so a busy order
+    brings a few rows into the join. Numbers that name no warehouse are left out;
+    an order whose plant maps to none has all its events misplaced.
+    """
+    numbers = warehouse_numbers.select(F.col("warehouse_number").alias("warehouse_code"),
+                                       F.col("standard_warehouse_id").alias("event_warehouse_id"))
+    plants = warehouse_mapping.groupBy(F.col("raw_warehouse_code").alias("plant_code")).agg(
+        F.collect_set("standard_warehouse_id").alias("_ids"), F.min("standard_warehouse_id").alias("plant_warehouse_id"))
+    ran = (events.where(F.col("sales_document_id").isNotNull()).groupBy("sales_document_id", "warehouse_code")
+           .agg(F.count(F.lit(1)).alias("_events"), F.min("confirmed_at").alias("_first"), F.max("confirmed_at").alias("_last"))
+           .join(bounded_broadcast(numbers), "warehouse_code"))
+    placed = ran.join(orders.select("sales_document_id", "plant_code"), "sales_document_id").join(bounded_broadcast(plants), "plant_code", "left")
+    return (placed.where(~F.coalesce(F.array_contains("_ids", F.col("event_warehouse_id")), F.lit(False)))
+            .groupBy("sales_document_id", "plant_code", "plant_warehouse_id", "event_warehouse_id")
+            .agg(F.sum("_events").alias("misplaced_events"), F.min("_first").alias("first_event_at"), F.max("_last").alias("last_event_at")))

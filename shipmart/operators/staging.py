@@ -82,11 +82,17 @@ def stg_warehouse_events(raw: DataFrame) -> DataFrame:
     )
 
 
+# Tracking columns that not every carrier portal exports.
+OPTIONAL_TRACKING_COLUMNS = ("order_ref", "destination_city", "service_level", "tracking_number")
+
+
 def stg_shipments(raw: DataFrame) -> DataFrame:
     """Tracking rows with a digits-only reference, mixed-format dates and yen freight.
 
-    Nothing is deduplicated: split shipments and repeated rows stay.
+    Nothing is deduplicated: split shipments and repeated rows stay. Columns that
+    an export layout leaves out are NULL.
     """
+    raw = raw.withColumns({c: F.lit(None).cast("string") for c in OPTIONAL_TRACKING_COLUMNS if c not in map(str.lower, raw.columns)})
     return raw.select(
         normalize_shipment_ref("shipment_ref").alias("shipment_ref_standardized"),
         F.col("order_ref").alias("sales_document_id"),

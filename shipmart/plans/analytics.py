@@ -150,3 +150,13 @@ def late_delivery_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     table instead of rebuilding it.
     """
     return risk.late_delivery_risk(models.fct_logistics_performance(spark, source_dir))
+
+
+def daily_backlog_by_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each warehouse's backlog grew and shrank, day by day."""
+    return kpis.daily_backlog_by_warehouse(_fact(spark, source_dir))
+
+
+def delivery_delay_by_destination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """On-time rate and mean delay per destination city and carrier."""
+    return kpis.delivery_delay_by_destination(Models(spark, source_dir).fct_logistics_performance(("destination_city",)))

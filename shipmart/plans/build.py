@@ -2,8 +2,8 @@
 
 * ``ingest_raw_sources`` validates every export first and writes nothing when
   any fails; otherwise it lands byte copies and replaces the four raw tables.
-* ``build_star_schema`` publishes staging as views and writes the intermediate
-  tables, the fact and the three dimensions in dependency order. Each step
+* ``build_star_schema`` publishes staging, the intermediate tables,
+  the fact and the three dimensions in dependency order. Each step
   reads the stored output of the step before, so no plan is recomputed.
 * ``full_refresh`` runs both and then the declared data tests. Every write
   replaces its target, so a stopped run can simply be started again.
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from shipmart.operators import intermediate, marts, quality
 from shipmart.plans.models import Models
 from shipmart.sources.files import land_files
-from shipmart.sources.raw import load_raw, read_source, write_counted
+from shipmart.sources.raw import load_raw, read_source
 from shipmart.sources.specs import SOURCE_SPECS
-from shipmart.sources.tables import dataset_root, table_path
+from shipmart.sources.tables import dataset_root, publish, read_published
 from shipmart.sources.validation import require_valid, validate_sources
 
 STAGING_RELATIONS = ("stg_sales_orders", "stg_warehouse_events", "stg_shipments", "stg_carrier_invoices")
@@ -54,7 +54,7 @@ def ingest_raw_sources(spark: SparkSession, incoming_dir: str, lake: str) -> Dat
 def ingested_models(spark: SparkSession, lake: str, carrier_mapping: DataFrame,
                     warehouse_mapping: DataFrame) -> Models:
     """Model inputs from the raw tables that ingestion wrote under ``lake``."""
-    tables = {name: spark.read.parquet(table_path(lake, "raw", raw)) for name, raw in RAW_INPUTS.items()}
+    tables = {name: read_published(spark, lake, "raw", raw) for name, raw in RAW_INPUTS.items()}
     tables["carrier_mapping"] = carrier_mapping
     tables["warehouse_mapping"] = warehouse_mapping
     return Models(spark, tables=tables)
@@ -64,23 +64,19 @@ def build_star_schema(spark: SparkSession, models: Models, lake: str) -> DataFra
     """Publish every model relation in dependency order; return (relation, row_count)."""
     counts: list[tuple[str, int]] = []
 
-    for name in STAGING_RELATIONS:
-        view = getattr(models, name)()
-        view.createOrReplaceTempView(name)
-        counts.append((name, spark.table(name).count()))
-
     def store(layer: str, name: str, df: DataFrame) -> DataFrame:
-        path = table_path(lake, layer, name)
-        counts.append((name, write_counted(df, path)))
-        return spark.read.parquet(path)
+        stored = publish(df, lake, layer, name)
+        counts.append((name, stored.count()))
+        return stored
 
+    staged = {name: store("staging", name, getattr(models, name)()) for name in STAGING_RELATIONS}
     milestones = store("intermediate", "shipment_milestones",
-                       intermediate.shipment_milestones(spark.table("stg_warehouse_events")))
+                       intermediate.shipment_milestones(staged["stg_warehouse_events"]))
     rows = store("intermediate", "orders_with_shipments",
-                 intermediate.orders_with_shipments(spark.table("stg_sales_orders"), milestones,
-                                                    spark.table("stg_shipments")))
+                 intermediate.orders_with_shipments(staged["stg_sales_orders"], milestones,
+                                                    staged["stg_shipments"]))
     costs = store("intermediate", "shipment_costs",
-                  intermediate.shipment_costs(rows, intermediate.invoice_totals(spark.table("stg_carrier_invoices"))))
+                  intermediate.shipment_costs(rows, intermediate.invoice_totals(staged["stg_carrier_invoices"])))
     carriers, warehouses = models.raw("carrier_mapping"), models.raw("warehouse_mapping")
     store("marts", "fct_logistics_performance", marts.fct_logistics_performance(costs, carriers, warehouses))
     store("marts", "dim_carrier", marts.dim_carrier(carriers))
@@ -90,11 +86,9 @@ def build_star_schema(spark: SparkSession, models: Models, lake: str) -> DataFra
 
 
 def published(spark: SparkSession, lake: str, relation: str) -> DataFrame:
-    """A relation published by build_star_schema (staging views by name, tables by path)."""
-    if relation in STAGING_RELATIONS:
-        return spark.table(relation)
-    layer = "intermediate" if relation in INTERMEDIATE_RELATIONS else "marts"
-    return spark.read.parquet(table_path(lake, layer, relation))
+    """The current version of a relation that build_star_schema published in ``lake``, in this session or another."""
+    layer = "staging" if relation in STAGING_RELATIONS else "intermediate" if relation in INTERMEDIATE_RELATIONS else "marts"
+    return read_published(spark, lake, layer, relation)
 
 
 def published_data_tests(spark: SparkSession, lake: str) -> DataFrame:
@@ -111,16 +105,6 @@ def full_refresh(spark: SparkSession, incoming_dir: str, carrier_mapping: DataFr
     return published_data_tests(spark, lake)
 
 
-def snapshot_relations(spark: SparkSession, lake: str, dest: str) -> dict[str, DataFrame]:
-    """Copy every published relation to ``dest`` (so a later run cannot overwrite it)."""
-    out = {}
-    for name in PUBLISHED_RELATIONS:
-        path = f"{dest.rstrip('/')}/{name}"
-        published(spark, lake, name).write.mode("overwrite").parquet(path)
-        out[name] = spark.read.parquet(path)
-    return out
-
-
 def compare_runs(first: DataFrame, second: DataFrame) -> DataFrame:
     """(first_rows, second_rows, same_rows) of two versions of one relation.
 
@@ -138,10 +122,10 @@ def compare_runs(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def rerun_consistency_check(spark: SparkSession, incoming_dir: str, carrier_mapping: DataFrame,
-                            warehouse_mapping: DataFrame, lake: str, snapshot_dir: str) -> DataFrame:
+                            warehouse_mapping: DataFrame, lake: str) -> DataFrame:
     """Run the full refresh twice; compare every published relation's count and contents."""
     full_refresh(spark, incoming_dir, carrier_mapping, warehouse_mapping, lake)
-    first = snapshot_relations(spark, lake, snapshot_dir)
+    first = {name: published(spark, lake, name) for name in PUBLISHED_RELATIONS}
     full_refresh(spark, incoming_dir, carrier_mapping, warehouse_mapping, lake)
     return quality.union_all([
         compare_runs(first[name], published(spark, lake, name))

@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipmart.operators import intermediate, marts, staging
-from shipmart.sources.tables import dataset_root, publish, read_table, spread_input
-
-SPREAD_TABLE = "raw_warehouse_events"
+from shipmart.sources.tables import dataset_root, publish, read_table
 
 
 class Models:
@@ -33,15 +31,12 @@ class Models:
         self._hot: dict[str, list] | None = None
 
     def raw(self, name: str) -> DataFrame:
-        """A raw table or lookup. The event log, the largest export with the most parsing per row,
-        is spread across cores when its scan is thinner than the cluster."""
+        """A raw table or lookup."""
         if name in self.tables:
-            df = self.tables[name]
-        elif self.source_dir is None:
+            return self.tables[name]
+        if self.source_dir is None:
             raise KeyError(f"no table {name!r}")
-        else:
-            df = read_table(self.spark, self.source_dir, name)
-        return spread_input(df) if name == SPREAD_TABLE else df
+        return read_table(self.spark, self.source_dir, name)
 
     def stg_sales_orders(self) -> DataFrame:
         return staging.stg_sales_orders(self.raw("raw_sales_orders"))
@@ -90,9 +85,9 @@ class Models:
         return intermediate.shipment_costs(self.orders_with_shipments(), self.invoice_totals(),
                                            self.hot_tracking_keys()["shipment_ref_standardized"])
 
-    def fct_logistics_performance(self) -> DataFrame:
+    def fct_logistics_performance(self, also: tuple[str, ...] = ()) -> DataFrame:
         return marts.fct_logistics_performance(
-            self.shipment_costs(), self.raw("carrier_mapping"), self.raw("warehouse_mapping"))
+            self.shipment_costs(), self.raw("carrier_mapping"), self.raw("warehouse_mapping"), also)
 
     def dim_carrier(self) -> DataFrame:
         return marts.dim_carrier(self.raw("carrier_mapping"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shipmart.operators import quality
 from shipmart.plans import models as model_jobs
 from shipmart.plans.models import Models
-from shipmart.sources.tables import RAW_TABLES, dataset_root, publish, spread_input
+from shipmart.sources.tables import RAW_TABLES, dataset_root, publish
 
 
 def published_marts(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -78,7 +78,7 @@ def split_shipment_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def parse_failure_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the quarantine table of raw texts that staging turns into NULL, and return it."""
     m = Models(spark, source_dir)
-    report = quality.parse_failure_report({t: spread_input(m.raw(t)) for t in RAW_TABLES})
+    report = quality.parse_failure_report({t: m.raw(t) for t in RAW_TABLES})
     return publish(report, dataset_root(spark, source_dir), "quarantine", "parse_failures")
 
 
@@ -106,3 +106,10 @@ def currency_anomaly_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def carrier_invoice_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per carrier: share of matched shipments billed exactly the tracked freight."""
     return quality.carrier_invoice_accuracy(Models(spark, source_dir).fct_logistics_performance())
+
+
+def warehouse_code_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders worked on in another warehouse than their plant's."""
+    m = Models(spark, source_dir)
+    return quality.warehouse_code_mismatch(m.stg_sales_orders(), m.stg_warehouse_events(), m.raw("warehouse_mapping"),
+                                           m.raw("warehouse_number_mapping"))

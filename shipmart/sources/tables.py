@@ -2,7 +2,7 @@
 
 Raw tables and lookups live in a source folder as ``<name>.parquet``. Jobs
 publish their outputs as Parquet under a lake folder, one directory per
-relation, replaced on every run so that reruns never append.
+relation and in it one per version, so that reruns never append.
 
 The lake folder is taken from the session: ``spark.shipmart.lake`` when set,
 else a ``shipmart`` folder inside ``spark.sql.warehouse.dir``, the location the
@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +25,7 @@ RAW_TABLES = (
     "raw_transport_tracking",
     "raw_carrier_invoices",
 )
-LOOKUP_TABLES = ("carrier_mapping", "warehouse_mapping")
+LOOKUP_TABLES = ("carrier_mapping", "warehouse_mapping", "warehouse_number_mapping")
 
 LAKE_CONF = "spark.shipmart.lake"
 
@@ -33,19 +35,6 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrived in fewer splits than the cluster has cores.
-
-    A single large file or row group is read by one task; when the rows then
-    carry CPU-heavy parsing, a round-robin repartition lets every core share
-    it. Large inputs already come in many splits and are returned unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def dataset_key(source_dir: str) -> str:
     """A stable folder name for the outputs built from one source folder."""
     path = os.path.abspath(source_dir) if "://" not in source_dir else source_dir
@@ -55,11 +44,14 @@ def dataset_key(source_dir: str) -> str:
 
 
 def lake_root(spark: SparkSession) -> str:
+    """The folder of all published tables; on a cluster it must have been named, so that all machines share it."""
     configured = spark.conf.get(LAKE_CONF, None)
     if configured:
         return configured.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-    return f"{warehouse.rstrip('/')}/shipmart"
+    context = spark.sparkContext
+    if not context.master.split("[")[0] == "local" and not context.getConf().contains("spark.sql.warehouse.dir"):
+        raise ValueError(f"set {LAKE_CONF} or spark.sql.warehouse.dir to a folder that all machines share")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/shipmart"
 
 
 def dataset_root(spark: SparkSession, source_dir: str) -> str:
@@ -81,19 +73,23 @@ def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
-def publish(df: DataFrame, root: str, layer: str, name: str, partition_by=None) -> DataFrame:
-    """Replace the relation ``<root>/<layer>/<name>`` and return a scan of it.
+def publish(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
+    """Write a new version of the relation ``<root>/<layer>/<name>`` and return a scan of it.
 
-    Reading the written files back cuts the lineage: later steps start from
-    the stored table instead of recomputing the plan that produced it.
+    Each version has a folder of its own. Scans of earlier versions stay
+    readable, and writers at the same time don't disturb each other; the version
+    that started last is the current one.
     """
-    path = table_path(root, layer, name)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    path = f"{table_path(root, layer, name)}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def read_published(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, layer, name))
+    """The current version of a published relation: the newest that was written to its end."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path(root, layer, name)}/version-*/_SUCCESS")
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    versions = sorted(f.getPath().getParent().toString() for f in found or ())
+    if not versions:
+        raise FileNotFoundError(f"{name} has not been published under {root}")
+    return spark.read.parquet(versions[-1])

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "raw_sales_orders", "raw_warehouse_events", "raw_transport_tracking", "raw_carrier_invoices",
-    "carrier_mapping", "warehouse_mapping",
+    "carrier_mapping", "warehouse_mapping", "warehouse_number_mapping",
 )
 
 

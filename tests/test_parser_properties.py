@@ -9,7 +9,8 @@ from shipmart.functions import parsing as P
 
 WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
 SQL = {
-    "number": f"TRY_CAST(TRY_CAST(trim(v, {WS}) AS DECIMAL(38,0)) AS BIGINT)",
+    "number": (f"CASE WHEN regexp_full_match(trim(v, {WS}), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
+               f" THEN TRY_CAST(TRY_CAST(trim(v, {WS}) AS DECIMAL(38,0)) AS BIGINT) END"),
     "dotted_date": (f"CASE WHEN regexp_full_match(trim(v, {WS}), '\\d{{1,2}}\\.\\d{{1,2}}\\.\\d{{4}}') "
                     f"THEN CAST((CASE WHEN year(try_strptime(trim(v, {WS}), '%d.%m.%Y')) >= 1 THEN try_strptime(trim(v, {WS}), '%d.%m.%Y') END) AS DATE) END"),
     "mixed_date": ("COALESCE(CASE WHEN regexp_full_match(v, '\\d{1,2}/\\d{1,2}/\\d{4}') "

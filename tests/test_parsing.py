@@ -89,3 +89,14 @@ def test_calendar_attributes(spark):
                        "month_number": 7, "month_name": "Jul", "day_of_month": 6, "day_of_week_number": 0,
                        "day_of_week_name": "Sun", "is_weekend": True}
     assert rows[1]["day_of_week_number"] == 3 and rows[1]["is_weekend"] is False
+
+
+def test_odd_line_ends_and_digits_give_null(spark):
+    from pyspark.sql import functions as F
+
+    from shipmart.functions import parsing as P
+
+    times = spark.createDataFrame([(f"01.07.2025 10:00:00{end}",) for end in ("\u0085", " ", "\n")], "v string")
+    assert [r[0] is None for r in times.select(P.parse_dotted_timestamp(F.col("v"))).collect()] == [True, True, False]
+    numbers = spark.createDataFrame([("１２３",), ("٣",), ("0e0.",), ("12.",)], "v string")
+    assert [r[0] for r in numbers.select(P.parse_number(F.col("v"))).collect()] == [None, None, None, 12]

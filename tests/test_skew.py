@@ -85,3 +85,15 @@ def test_hot_keys_keep_exact_results_under_skew_splitting(spark):
     hot = [r for r in rows if r.sales_document_id == "0000"]
     with_invoices = sum(1 for j in range(300) if j % 3 and j % 7 == 1)
     assert len(hot) == 300 and sum(1 for r in hot if r.invoice_count == 200) == with_invoices
+
+
+def test_many_hot_keys_give_exact_results(spark):
+    orders, events, tracking, invoices = skewed_inputs(spark)
+    orders, shipments = staging.stg_sales_orders(orders), staging.stg_shipments(tracking)
+    milestones = intermediate.shipment_milestones(staging.stg_warehouse_events(events))
+    totals = intermediate.invoice_totals(staging.stg_carrier_invoices(invoices))
+    hot = intermediate.hot_keys_by_column(shipments, ["sales_document_id", "shipment_ref_standardized"], min_rows=0)
+    assert len(hot["sales_document_id"]) == 151 and len(hot["shipment_ref_standardized"]) == 157
+    rows = intermediate.orders_with_shipments(orders, milestones, shipments, hot["sales_document_id"])
+    costs = intermediate.shipment_costs(rows, totals, hot["shipment_ref_standardized"]).drop("invoice_match_status")
+    assert normalise(costs.collect()) == normalise(plain_left_joins(orders, milestones, shipments, totals).collect())

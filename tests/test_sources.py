@@ -99,3 +99,46 @@ def test_raw_load_replaces_and_counts(spark, tmp_path):
     _, n = raw.load_raw(df, str(tmp_path), "t")
     table, n2 = raw.load_raw(df.limit(1), str(tmp_path), "t")
     assert (n, n2, table.count()) == (2, 1, 1)
+
+
+def test_furigana_is_not_cell_text():
+    from xml.etree import ElementTree
+
+    from shipmart.sources.workbook import NS_MAIN, _visible_text
+
+    item = ElementTree.fromstring(f'<si xmlns="{NS_MAIN[1:-1]}"><r><t>佐川</t></r><r><t>急便</t></r><rPh sb="0" eb="4"><t>サガワキュウビン</t></rPh></si>')
+    assert _visible_text(item) == "佐川急便"
+
+
+def test_description_line_goes_whatever_the_file_is_called(spark, tmp_path):
+    from shipmart.sources.delimited import read_csv_two_headers
+
+    for name in ("plain.csv", "with space.csv", "100%+x.csv"):
+        (tmp_path / name).write_text("A,B\nfirst,second\n1,2\n", encoding="utf-8")
+    assert [tuple(r) for r in read_csv_two_headers(spark, str(tmp_path)).collect()] == [("1", "2")] * 3
+
+
+def test_landing_keeps_numeric_file_names(spark, tmp_path):
+    from shipmart.sources.files import land_files
+
+    (tmp_path / "in").mkdir()
+    for name in ("001", "002"):
+        (tmp_path / "in" / name).write_bytes(b"x")
+    assert sorted(r.file_name for r in land_files(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()) == ["001", "002"]
+
+
+def test_damaged_workbook_is_reported(spark, tmp_path):
+    from shipmart.sources.validation import validate_sources
+
+    (tmp_path / "transportation_tracking.xlsx").write_bytes(b"not a workbook")
+    found = {(r.file_name, r.problem) for r in validate_sources(spark, str(tmp_path)).collect()}
+    assert ("transportation_tracking.xlsx", "missing sheet") in found and ("carrier_invoices.csv", "missing file") in found
+
+
+def test_published_versions_stay_readable(spark, tmp_path):
+    from shipmart.sources.tables import publish, read_published
+
+    first = publish(spark.range(3), str(tmp_path), "marts", "t")
+    second = publish(spark.range(5), str(tmp_path), "marts", "t")
+    publish(spark.range(1), str(tmp_path / "other"), "marts", "t")
+    assert (first.count(), second.count(), read_published(spark, str(tmp_path), "marts", "t").count()) == (3, 5, 5)
