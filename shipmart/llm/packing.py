@@ -30,6 +30,8 @@ from shipmart.llm.storage import store
 CAPACITY = 1024
 END_ID = 2
 TOKENIZER = "byte_bpe_50k.json"
+#: Texts whose tokens a task holds at a time.
+_ROWS = 500
 #: How byte-level BPE parts a text into words before merging.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -69,7 +71,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = byte_encoder(tokenizer_json).encode_ordinary, np.array([end_id], "<u4").tobytes()
         task, seen = TaskContext.get().partitionId(), Counter()
-        for batch in batches:
+        for batch in (whole.slice(i, _ROWS) for whole in batches for i in range(0, whole.num_rows, _ROWS)):
             rows, out, tokens = [], [], []
             for row, text in enumerate(batch["text"]):
                 ids = np.array(encode(text.as_py() or ""), "<u4").tobytes() + end
