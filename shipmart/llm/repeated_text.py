@@ -230,7 +230,8 @@ def _sort_stretches(window: int, most: int):
 def repeated_starts(docs: DataFrame, window: int = WINDOW, sort_rows: int = SORT_ROWS) -> DataFrame:
     """(id, digest, first, last): runs of starts of windows that also start elsewhere; ``docs`` is (id, digest, text)."""
     found = store(docs.mapInArrow(_find_anchors(window), "id long, digest long, at int, first int, last int, gram long, around long"), "anchors")
-    kinds = found.groupBy("gram", "around").agg(F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("id", "digest", "at", "first", "last")))
+    # Stored, so that the join below reads two plain tables and Spark can split a stretch that occurs very often.
+    kinds = store(found.groupBy("gram", "around").agg(F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("id", "digest", "at", "first", "last"))), "stretches")
     whole = found.join(kinds.where("copies > 1").select("gram", "around"), ["gram", "around"]).select("id", "digest", "first", "last")
     others = kinds.withColumn("kinds", F.expr("count(*) OVER (PARTITION BY gram)")).where("kinds > 1")
     wanted = others.groupBy("id", "digest").agg(F.collect_list(F.struct("at", "first", "last", "gram", "copies")).alias("found"))
