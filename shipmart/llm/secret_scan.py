@@ -98,9 +98,12 @@ def _strength(chance: float) -> int:
 
 def random_strings(text: str, known: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
     """(start, end, length class, strength) of the long runs that no known secret touches."""
-    found = []
+    found, next_known, covered = [], 0, 0
     for m in _RUN.finditer(text):
-        if not any(start < m.end() and m.start() < end for start, _, end, _ in known):
+        while next_known < len(known) and known[next_known][0] < m.end():
+            covered = max(covered, known[next_known][2])
+            next_known += 1
+        if covered <= m.start():
             found.append((m.start(), m.end(), len(m[0]).bit_length(), _strength(chance_if_ordinary(m[0]))))
     return found
 
