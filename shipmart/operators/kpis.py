@@ -156,14 +156,15 @@ def age_bucket(age_days: Column) -> Column:
 def kpi_backlog_aging(fact: DataFrame) -> DataFrame:
     """Backlog by age at the latest order date in the fact (never the current date).
 
-    The as-of date is a scalar subquery over the whole fact, evaluated once and
-    inlined as a constant into the bucketing projection.
+    The fact is summed per order date first, so only one row per day is compared
+    with the latest date.
     """
-    as_of = fact.select(F.max("order_date")).scalar()
-    age = F.datediff(as_of, F.col("order_date"))
-    return (fact.where(is_backlog())
-            .groupBy(age_bucket(age).alias("age_bucket"))
-            .agg(F.count(F.lit(1)).alias("backlog_orders"), F.sum("order_quantity").alias("backlog_units")))
+    b = is_backlog()
+    daily = fact.groupBy("order_date").agg(F.count_if(b).alias("orders"), F.sum(F.when(b, F.col("order_quantity"))).alias("units"))
+    as_of = F.max("order_date").over(Window.partitionBy())
+    return (daily.withColumn("age_bucket", age_bucket(F.datediff(as_of, "order_date")))
+            .where(F.col("orders") > 0)
+            .groupBy("age_bucket").agg(F.sum("orders").alias("backlog_orders"), F.sum("units").alias("backlog_units")))
 
 
 def kpi_shipping_cost_per_order(fact: DataFrame) -> DataFrame:
@@ -328,3 +329,60 @@ def delivery_delay_by_destination(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("actual_delivery_date").isNotNull()).groupBy("destination_city", "carrier_id").agg(
         F.count(F.lit(1)).alias("delivered"), F.count_if(_on_time()).alias("on_time"),
         (F.count_if(_on_time()) / F.count(F.lit(1))).alias("on_time_delivery_rate"), F.avg("delay_days").alias("avg_delay_days"))
+
+
+# What an order goes through until it leaves, in order.
+STEPS = ("pick_start_at", "pick_confirm_at", "pack_start_at", "pack_confirm_at", "goods_issue_at", "ship_date")
+
+
+def overdue_order_worklist(fact: DataFrame, orders: DataFrame) -> DataFrame:
+    """Fact rows without a sign of delivery whose requested date has passed, and the last step each reached.
+
+    The day to compare with is the latest order date. It is taken from the staged
+    orders, all of which are in the fact, so that the fact is built only once.
+    """
+    as_of = orders.select(F.max("order_created_date")).scalar()
+    delivered = F.col("actual_delivery_date").isNotNull() | F.col("shipment_status").eqNullSafe(ACCEPTED_STATUSES[0]) | F.col("invoice_match_flag")
+    last_step = F.coalesce(*[F.when(F.col(step).isNotNull(), F.lit(step)) for step in reversed(STEPS)])
+    return (fact.where(~delivered).withColumn("days_overdue", F.datediff(as_of, "requested_delivery_date")).where(F.col("days_overdue") > 0)
+            .select("shipment_id", "sales_order_id", "warehouse_id", "carrier_id", "shipment_status", "requested_delivery_date",
+                    "days_overdue", last_step.alias("last_step")))
+
+
+def monthly_freight_accruals(fact: DataFrame) -> DataFrame:
+    """Freight of delivered shipments per carrier and month: newly accrued, released by an invoice, and still open.
+
+    ``fact`` also carries first_invoice_date. Freight is accrued in the month of
+    delivery and released in that of the first invoice, but not before delivery.
+    Shipments whose invoices have no readable date are left out.
+    """
+    invoiced = F.col("invoice_count").isNotNull()
+    rows = fact.where(F.col("actual_delivery_date").isNotNull() & F.col("freight_cost_jpy").isNotNull()
+                      & (~invoiced | F.col("first_invoice_date").isNotNull()))
+
+    def change(day, accrued, released, shipments):
+        return F.struct(F.trunc(day, "month").alias("month"), accrued.alias("accrued"), released.alias("released"), F.lit(shipments).alias("shipments"))
+
+    freight, none = F.col("freight_cost_jpy").cast("long"), F.lit(0).cast("long")
+    accrual = change(F.col("actual_delivery_date"), freight, none, 1)
+    release = change(F.greatest("actual_delivery_date", "first_invoice_date"), none, freight, -1)
+    changes = rows.select("carrier_id", F.explode(F.when(invoiced, F.array(accrual, release)).otherwise(F.array(accrual))).alias("c"))
+    monthly = changes.groupBy("carrier_id", "c.month").agg(
+        F.sum("c.accrued").alias("accrued_jpy"), F.sum("c.released").alias("released_jpy"), F.sum("c.shipments").alias("shipments"))
+    so_far = Window.partitionBy("carrier_id").orderBy("month")
+    return monthly.select("carrier_id", "month", "accrued_jpy", "released_jpy",
+                          F.sum(F.col("accrued_jpy") - F.col("released_jpy")).over(so_far).alias("balance_jpy"),
+                          F.sum("shipments").over(so_far).alias("open_shipments"))
+
+
+def late_delivery_causes(fact: DataFrame) -> DataFrame:
+    """Late deliveries per warehouse and carrier by where the time was lost.
+
+    'dispatch' left after the schedule line date, 'transit' arrived after the
+    carrier's planned date, 'both' did both and 'neither' was promised too late.
+    """
+    dispatch, transit = F.col("ship_date") > F.col("schedule_line_date"), F.col("actual_delivery_date") > F.col("planned_delivery_date")
+    cause = (F.when(dispatch.isNull() | transit.isNull(), "unknown").when(dispatch & transit, "both")
+             .when(dispatch, "dispatch").when(transit, "transit").otherwise("neither"))
+    return fact.where(F.col("delay_days") > 0).groupBy("warehouse_id", "carrier_id", cause.alias("cause")).agg(
+        F.count(F.lit(1)).alias("late_shipments"), F.sum("delay_days").alias("total_delay_days"))

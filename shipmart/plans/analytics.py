@@ -160,3 +160,19 @@ def daily_backlog_by_warehouse(spark: SparkSession, source_dir: str) -> DataFram
 def delivery_delay_by_destination(spark: SparkSession, source_dir: str) -> DataFrame:
     """On-time rate and mean delay per destination city and carrier."""
     return kpis.delivery_delay_by_destination(Models(spark, source_dir).fct_logistics_performance(("destination_city",)))
+
+
+def overdue_order_worklist(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Undelivered orders past their requested date, with the last step each reached."""
+    m = Models(spark, source_dir)
+    return kpis.overdue_order_worklist(m.fct_logistics_performance(), m.stg_sales_orders())
+
+
+def monthly_freight_accruals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight accrued, released and open per carrier and month."""
+    return kpis.monthly_freight_accruals(Models(spark, source_dir).fct_logistics_performance(("first_invoice_date",)))
+
+
+def late_delivery_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether late deliveries lost their time in the warehouse, on the road or in the promise."""
+    return kpis.late_delivery_causes(_fact(spark, source_dir))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipmart.operators import quality
+from shipmart.operators import marts, quality
 from shipmart.plans import models as model_jobs
 from shipmart.plans.models import Models
 from shipmart.sources.tables import RAW_TABLES, dataset_root, publish
@@ -33,11 +33,12 @@ def data_test_failing_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reconcile_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Seven labelled row counts through the build."""
+    """Seven labelled row counts through the build; the joined costs are stored once and read by the last two."""
     m = Models(spark, source_dir)
+    costs = publish(m.shipment_costs(), dataset_root(spark, source_dir), "intermediate", "shipment_costs")
+    fact = marts.fct_logistics_performance(costs, m.raw("carrier_mapping"), m.raw("warehouse_mapping"))
     return quality.reconcile(m.raw("raw_sales_orders"), m.stg_sales_orders(), m.stg_warehouse_events(),
-                             m.stg_shipments(), m.stg_carrier_invoices(), m.shipment_costs(),
-                             m.fct_logistics_performance())
+                             m.stg_shipments(), m.stg_carrier_invoices(), costs, fact)
 
 
 def check_date_sequence(spark: SparkSession, source_dir: str) -> DataFrame:

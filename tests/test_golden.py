@@ -7,7 +7,7 @@ import datetime as dt
 
 import pytest
 
-from shipmart.operators import quality
+from shipmart.operators import kpis, quality
 from shipmart.plans.models import Models
 
 ORDER_COLS = ["vbeln", "erdat", "kunnr", "matnr", "kwmeng", "werks", "vdatu", "edatu", "vsbed", "lprio",
@@ -129,3 +129,50 @@ def test_declared_tests_pass_and_duplicate_invoice_is_reported(golden):
     dupes = quality.check_duplicate_invoices(golden.stg_carrier_invoices()).collect()
     assert [(r.shipment_ref_standardized, r.invoice_amount_jpy, r.invoice_ids, r.postings) for r in dupes] == [
         ("12", 8000, 2, 2)]
+
+
+JULY = dt.date(2025, 7, 1)
+# Every KPI of the five orders, worked out by hand from the rows above.
+KPI_ROWS = {
+    "kpi_on_time_delivery_rate": [(3, 1, 1 / 3)],
+    "kpi_on_time_dispatch_rate": [(4, 3, 0.75)],
+    "kpi_sla_compliance": [(3, 2, 2 / 3)],
+    "kpi_late_shipment_count": [(1,)],
+    "kpi_pick_time": [(3, 2.2 / 3)],
+    "kpi_pack_time": [(2, 0.65)],
+    "kpi_warehouse_processing_time": [(2, 2.25)],
+    "kpi_warehouse_throughput": [("WH01", dt.date(2025, 7, 2), 1, 10)],
+    "kpi_warehouse_productivity": [("WH01", 1, 10, 0.15, 200 / 3), ("WH02", 1, 5, 1.0, 5.0), ("WH03", 1, 7, 1.0, 7.0)],
+    "kpi_order_accuracy_rate": [(3, 2, 2 / 3)],
+    "kpi_transit_time": [(3, 11 / 3)],
+    "kpi_total_lead_time": [(3, 17 / 3)],
+    "kpi_order_cycle_time": [(4, 2.0)],
+    "kpi_fulfillment_time": [(1, 1.0)],
+    "kpi_backlog_volume": [(1, 4)],
+    "kpi_backlog_aging": [("0-7", 1, 4)],
+    "kpi_shipping_cost_per_order": [(24800, 3, 24800 / 3)],
+    "kpi_carrier_performance": [(None, 2, None, 0, None, None), ("DHL", 1, 1.0, 0, 3.0, 12300.0),
+                                ("SAGAWA", 1, 0.0, 0, 3.0, 4500.0), ("YAMATO", 1, 0.0, 1, 5.0, 8000.0)],
+    "kpi_shipping_performance": [(None, 1, 0, 0, 0, 0, 1, None, None, None), (JULY, 4, 2, 1, 1, 0, 0, 1 / 3, 0.75, 1.0)],
+    "late_delivery_causes": [("WH02", "YAMATO", "both", 1, 3)],
+}
+
+
+@pytest.fixture(scope="module")
+def stored_fact(golden, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("golden") / "fact")
+    golden.fct_logistics_performance(("first_invoice_date",)).write.parquet(path)
+    return golden.spark.read.parquet(path)
+
+
+@pytest.mark.parametrize("name", sorted(KPI_ROWS))
+def test_kpi_matches_hand_derived_values(stored_fact, name):
+    rows = sorted((tuple(r) for r in getattr(kpis, name)(stored_fact).collect()), key=lambda r: str(r[0] or ""))
+    assert len(rows) == len(KPI_ROWS[name])
+    for got, want in zip(rows, KPI_ROWS[name]):
+        assert got == tuple(pytest.approx(v) if isinstance(v, float) else v for v in want)
+
+
+def test_freight_stays_accrued_until_invoiced(stored_fact):
+    rows = {r.carrier_id: tuple(r)[1:] for r in kpis.monthly_freight_accruals(stored_fact).collect()}
+    assert rows == {"DHL": (JULY, 12300, 12300, 0, 0), "YAMATO": (JULY, 8000, 8000, 0, 0), "SAGAWA": (JULY, 4500, 0, 4500, 1)}
