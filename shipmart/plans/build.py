@@ -39,14 +39,15 @@ RAW_INPUTS = {
 def ingest_raw_sources(spark: SparkSession, incoming_dir: str, lake: str) -> DataFrame:
     """Validate, land and load the four exports; return (source, row_count) per raw table.
 
+    Each export is one file or many parts, which together replace the raw table.
     Raises SourceValidationError, naming every failing source, before any write.
     """
     require_valid(validate_sources(spark, incoming_dir))
     folder = incoming_dir.rstrip("/")
-    land_files(spark, [f"{folder}/{s.file_name}" for s in SOURCE_SPECS], f"{lake}/landing")
+    land_files(spark, [f"{folder}/{s.files}" for s in SOURCE_SPECS], f"{lake}/landing")
     counts = []
     for spec in SOURCE_SPECS:
-        _, n = load_raw(read_source(spark, f"{folder}/{spec.file_name}", spec), lake, spec.raw_table)
+        _, n = load_raw(read_source(spark, f"{folder}/{spec.files}", spec), lake, spec.raw_table)
         counts.append((spec.source, n))
     return spark.createDataFrame(counts, "source string, row_count bigint")
 
@@ -91,6 +92,19 @@ def published(spark: SparkSession, lake: str, relation: str) -> DataFrame:
     return read_published(spark, lake, layer, relation)
 
 
+def published_relation_catalog(spark: SparkSession, lake: str) -> DataFrame:
+    """One row per column of every relation published in ``lake``: its place, type, rows and nulls."""
+    def columns(name: str) -> DataFrame:
+        df = published(spark, lake, name)
+        counts = df.agg(F.count(F.lit(1)).alias("_all"), *[F.count(c).alias(f"_{i}") for i, c in enumerate(df.columns)])
+        return counts.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("relation"), F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"), F.lit(kind).alias("data_type"),
+                     F.col("_all").alias("row_count"), (F.col("_all") - F.col(f"_{i}")).alias("null_count"))
+            for i, (c, kind) in enumerate(df.dtypes)])))
+
+    return quality.union_all([columns(name) for name in PUBLISHED_RELATIONS])
+
+
 def published_data_tests(spark: SparkSession, lake: str) -> DataFrame:
     return quality.run_data_tests(published(spark, lake, "fct_logistics_performance"),
                                   published(spark, lake, "dim_carrier"),
@@ -138,3 +152,9 @@ def build_star_schema_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the star schema from the raw tables and lookups in ``source_dir``."""
     lake = dataset_root(spark, source_dir)
     return build_star_schema(spark, Models(spark, source_dir), f"{lake}/build")
+
+
+def published_relation_catalog_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the star schema, then list its relations from a session that knows only the lake."""
+    build_star_schema_job(spark, source_dir)
+    return published_relation_catalog(spark.newSession(), f"{dataset_root(spark, source_dir)}/build")

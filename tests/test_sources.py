@@ -3,6 +3,7 @@
 All file contents below are made up for the test.
 """
 
+import gzip
 import hashlib
 import os
 
@@ -90,8 +91,24 @@ def test_landing_is_byte_exact_and_replaces_same_names(spark, tmp_path):
     got = {r.file_name: (r.length, r.sha256) for r in files.land_files(spark, str(incoming / "*"), landing).collect()}
     assert got == {"a.csv": (4, hashlib.sha256(b"X\n2\n").hexdigest()),
                    "b.csv": (2, hashlib.sha256(b"Z\n").hexdigest())}
-    content = {r.file_name: bytes(r.content) for r in files.landed_content(spark, landing).collect()}
-    assert content == {"a.csv": b"X\n2\n", "b.csv": b"Z\n"}
+    assert landed_bytes(spark, landing) == {"a.csv": b"X\n2\n", "b.csv": b"Z\n"}
+
+
+def landed_bytes(spark, landing):
+    content = {}
+    for r in files.landed_content(spark, landing).orderBy("file_name", "part").collect():
+        content[r.file_name] = content.get(r.file_name, b"") + bytes(r.content)
+    return content
+
+
+def test_landing_copies_large_and_packed_files_in_parts(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    sent = {"large.bin": os.urandom(files.PART_BYTES * 2 + 5), "packed.csv.gz": gzip.compress(b"A\n1\n")}
+    for name, content in sent.items():
+        (tmp_path / "in" / name).write_bytes(content)
+    landed = files.land_files(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+    assert {r.file_name: (r.length, r.sha256) for r in landed} == {n: (len(c), hashlib.sha256(c).hexdigest()) for n, c in sent.items()}
+    assert landed_bytes(spark, str(tmp_path / "out")) == sent
 
 
 def test_raw_load_replaces_and_counts(spark, tmp_path):
@@ -142,3 +159,20 @@ def test_published_versions_stay_readable(spark, tmp_path):
     second = publish(spark.range(5), str(tmp_path), "marts", "t")
     publish(spark.range(1), str(tmp_path / "other"), "marts", "t")
     assert (first.count(), second.count(), read_published(spark, str(tmp_path), "marts", "t").count()) == (3, 5, 5)
+
+
+def test_every_part_of_a_source_is_checked_and_read(spark, folder):
+    header = specs.CARRIER_INVOICES.required_columns
+    write(f"{folder}/carrier_invoices-a.csv", ",".join(header) + "\n1,2,3,4,5,6,7\n")
+    write(f"{folder}/carrier_invoices-b.csv", ",".join(header[::-1]) + "\n7,6,5,4,3,2,1\n")
+    assert validation.validate_sources(spark, folder, [specs.CARRIER_INVOICES]).collect() == []
+    rows = raw.read_source(spark, f"{folder}/{specs.CARRIER_INVOICES.files}", specs.CARRIER_INVOICES).collect()
+    assert [tuple(r) for r in rows] == [tuple("1234567")] * 2
+    write(f"{folder}/carrier_invoices-c.csv", ",".join(header[1:]) + "\n")
+    found = validation.validate_sources(spark, folder, [specs.CARRIER_INVOICES]).collect()
+    assert [tuple(r) for r in found] == [("carrier_invoices", "carrier_invoices-c.csv", "missing column", header[0])]
+
+
+def test_first_lines_may_be_long(spark, folder):
+    write(f"{folder}/wide.csv", f"A,B\n{'x' * 3_000_000},y\n1,2\n")
+    assert [tuple(r) for r in read_csv_raw(spark, f"{folder}/wide.csv", description_line=True).collect()] == [("1", "2")]
