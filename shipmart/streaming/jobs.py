@@ -19,9 +19,6 @@ from shipmart.operators.intermediate import milestone_aggregates
 from shipmart.operators.staging import stg_carrier_invoices, stg_warehouse_events
 from shipmart.streaming.upsert import start_upsert_stream
 
-# Files taken per micro-batch when reading a folder of arrivals.
-FILES_PER_BATCH = 1
-
 
 def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
     """A child session (same cluster) whose shuffle partitions size the streaming state.
@@ -36,10 +33,13 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     return session
 
 
-def arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A stream of raw export rows from the Parquet files that land in ``folder``."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+def arrivals(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of raw export rows from the Parquet files that land in ``folder``.
+
+    A micro-batch takes all files that have arrived, or at most ``files_per_batch``.
+    """
+    stream = spark.readStream.schema(schema)
+    return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(folder)
 
 
 def milestone_stream(events: DataFrame) -> DataFrame:
@@ -69,24 +69,27 @@ def invoice_totals_stream(invoices: DataFrame) -> DataFrame:
 
 
 def stream_shipment_milestones(spark: SparkSession, folder: str, schema: StructType, table: str,
-                               checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
+                               checkpoint: str, state_partitions: int | None = None,
+                               files_per_batch: int | None = None) -> StreamingQuery:
     """Upsert one row per order into the milestone table as event files arrive."""
     session = stream_session(spark, state_partitions)
-    return start_upsert_stream(milestone_stream(arrivals(session, folder, schema)), table,
+    return start_upsert_stream(milestone_stream(arrivals(session, folder, schema, files_per_batch)), table,
                                ["sales_document_id"], checkpoint)
 
 
 def stream_goods_issue_throughput(spark: SparkSession, folder: str, schema: StructType, table: str,
-                                  checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
+                                  checkpoint: str, state_partitions: int | None = None,
+                                  files_per_batch: int | None = None) -> StreamingQuery:
     """Upsert hourly goods-issue windows per warehouse code as event files arrive."""
     session = stream_session(spark, state_partitions)
-    return start_upsert_stream(goods_issue_stream(arrivals(session, folder, schema)), table,
+    return start_upsert_stream(goods_issue_stream(arrivals(session, folder, schema, files_per_batch)), table,
                                ["warehouse_code", "window_start"], checkpoint)
 
 
 def stream_invoice_totals(spark: SparkSession, folder: str, schema: StructType, table: str,
-                          checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
+                          checkpoint: str, state_partitions: int | None = None,
+                          files_per_batch: int | None = None) -> StreamingQuery:
     """Upsert per-reference invoice totals as posting files arrive."""
     session = stream_session(spark, state_partitions)
-    return start_upsert_stream(invoice_totals_stream(arrivals(session, folder, schema)), table,
-                               ["shipment_ref_standardized"], checkpoint)
\ No newline at end of file
+    return start_upsert_stream(invoice_totals_stream(arrivals(session, folder, schema, files_per_batch)), table,
+                               ["shipment_ref_standardized"], checkpoint)

@@ -72,7 +72,7 @@ def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str], buckets: i
     """Replace the rows of ``keys`` present in ``updates`` in the table at ``path``; add new keys."""
     spark = updates.sparkSession
     checkpoint_root(spark)
-    updates = updates.withColumn(BUCKET_COLUMN, bucketing(keys, buckets))
+    updates = updates.withColumn(BUCKET_COLUMN, bucketing(keys, buckets)).persist()
     current = _existing(spark, path)
     if current is None:
         merged = updates
@@ -84,6 +84,7 @@ def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str], buckets: i
         kept = old.join(updated_keys, same_key, "left_anti")
         merged = kept.unionByName(updates.select(*current.columns))
     merged = merged.checkpoint(eager=True)
+    updates.unpersist()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COLUMN).parquet(path))
 
