@@ -17,7 +17,9 @@ import os
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 RAW_TABLES = (
     "raw_sales_orders",
@@ -29,6 +31,11 @@ LOOKUP_TABLES = ("carrier_mapping", "warehouse_mapping", "warehouse_number_mappi
 
 LAKE_CONF = "spark.shipmart.lake"
 
+#: Keys that differ in their last BLOCK_DIGITS characters only are stored together.
+BLOCK_DIGITS = 5
+#: Most folders of a table that is updated in place; larger tables put several blocks of keys into each.
+MOST_BUCKETS = 1 << 14
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Scan ``<source_dir>/<name>.parquet``; column pruning and filters reach the scan."""
@@ -93,3 +100,28 @@ def read_published(spark: SparkSession, root: str, layer: str, name: str) -> Dat
     if not versions:
         raise FileNotFoundError(f"{name} has not been published under {root}")
     return spark.read.parquet(versions[-1])
+
+
+def key_bucket(key: Column, digits: int = BLOCK_DIGITS) -> Column:
+    """The folder number for a key that counts up, such as an order id.
+
+    Neighbouring keys share a folder, so there are about as many folders as the
+    table has blocks of keys, and new rows, which mostly carry recent keys,
+    touch few of them. NULL keys share one.
+    """
+    block = F.left(key, F.greatest(F.length(key) - digits, F.lit(0)))
+    return F.pmod(F.xxhash64(block), F.lit(MOST_BUCKETS)).cast("int")
+
+
+def replace_partitions(df: DataFrame, path: str, *columns: str) -> None:
+    """Overwrite just those partitions of the table at ``path`` that ``df`` has rows for."""
+    (df.hint("rebalance", *map(F.col, columns)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*columns).parquet(path))
+
+
+def read_if_any(spark: SparkSession, path: str) -> DataFrame | None:
+    """A scan of the table at ``path``; None if nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None

@@ -80,10 +80,11 @@ def stream_shipment_milestones(spark: SparkSession, folder: str, schema: StructT
 def stream_goods_issue_throughput(spark: SparkSession, folder: str, schema: StructType, table: str,
                                   checkpoint: str, state_partitions: int | None = None,
                                   files_per_batch: int | None = None) -> StreamingQuery:
-    """Upsert hourly goods-issue windows per warehouse code as event files arrive."""
+    """Upsert hourly goods-issue windows per warehouse code as event files arrive, bucketed by month."""
     session = stream_session(spark, state_partitions)
+    month = F.year("window_start") * 100 + F.month("window_start")
     return start_upsert_stream(goods_issue_stream(arrivals(session, folder, schema, files_per_batch)), table,
-                               ["warehouse_code", "window_start"], checkpoint)
+                               ["warehouse_code", "window_start"], checkpoint, bucket=month)
 
 
 def stream_invoice_totals(spark: SparkSession, folder: str, schema: StructType, table: str,

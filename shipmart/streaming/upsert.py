@@ -3,7 +3,7 @@
 A streaming aggregation in ``update`` mode emits, per micro-batch, the full
 current value of every key the batch touched (the state store keeps the
 running aggregates and is restored from the checkpoint after a restart). The
-sink replaces those keys in a table that is partitioned by a hash bucket of
+sink replaces those keys in a table that is partitioned by a bucket of
 the key, rewriting only the buckets the batch touched:
 
 1. rows of the touched buckets whose key was not updated are kept,
@@ -14,10 +14,10 @@ the key, rewriting only the buckets the batch touched:
 Because the emitted rows carry complete values, replaying a batch after a
 failure writes the same buckets again: the sink is idempotent.
 
-The cost of a micro-batch is the size of the buckets it touches. Hash buckets
-spread keys evenly, so a batch touching many keys rewrites most buckets; when
-keys arrive roughly in order (sequential order ids), ``key_prefix_buckets``
-groups neighbouring keys so a batch rewrites only a few buckets.
+The cost of a micro-batch is the size of the buckets it touches. Keys that
+count up, such as order ids, are bucketed in blocks of neighbours: the number of
+buckets grows with the table, and recent keys touch few of them. Other keys need
+a ``bucket`` expression of their own.
 """
 
 from __future__ import annotations
@@ -25,16 +25,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
-from shipmart.sources.tables import checkpoint_root
+from shipmart.sources.tables import checkpoint_root, key_bucket, read_if_any, replace_partitions
 
 BUCKET_COLUMN = "_bucket"
-# Hash buckets of an upserted table: the unit a micro-batch rewrites.
-DEFAULT_BUCKETS = 64
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -47,33 +44,16 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
-def bucket_of(keys: Sequence[str], buckets: int):
-    """Hash bucket of the key columns (NULL keys hash to a fixed bucket)."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str], bucket: Column | None = None) -> None:
+    """Replace the rows of ``keys`` present in ``updates`` in the table at ``path``; add new keys.
 
-
-def key_prefix_buckets(width: int):
-    """Bucket by the first ``width`` characters of the first key, for keys that arrive in order."""
-    def bucket(keys: Sequence[str], buckets: int):
-        # the letter keeps partition values text when the table is read back
-        return F.concat(F.lit("k"), F.coalesce(F.substring(F.col(keys[0]), 1, width), F.lit("")))
-    return bucket
-
-
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str], buckets: int = DEFAULT_BUCKETS,
-                  bucketing=bucket_of) -> None:
-    """Replace the rows of ``keys`` present in ``updates`` in the table at ``path``; add new keys."""
+    ``bucket`` gives a row's bucket from its keys, as an int; by default it
+    follows the first key.
+    """
     spark = updates.sparkSession
     checkpoint_root(spark)
-    updates = updates.withColumn(BUCKET_COLUMN, bucketing(keys, buckets)).persist()
-    current = _existing(spark, path)
+    updates = updates.withColumn(BUCKET_COLUMN, key_bucket(F.col(keys[0])) if bucket is None else bucket).persist()
+    current = read_if_any(spark, path)
     if current is None:
         merged = updates
     else:
@@ -85,8 +65,7 @@ def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str], buckets: i
         merged = kept.unionByName(updates.select(*current.columns))
     merged = merged.checkpoint(eager=True)
     updates.unpersist()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COLUMN).parquet(path))
+    replace_partitions(merged, path, BUCKET_COLUMN)
 
 
 def read_upserted(spark: SparkSession, path: str) -> DataFrame:
@@ -94,13 +73,13 @@ def read_upserted(spark: SparkSession, path: str) -> DataFrame:
 
 
 def start_upsert_stream(aggregated: DataFrame, path: str, keys: Sequence[str], checkpoint: str,
-                        available_now: bool = True, buckets: int = DEFAULT_BUCKETS,
-                        query_name: str | None = None, bucketing=bucket_of) -> StreamingQuery:
+                        available_now: bool = True, query_name: str | None = None,
+                        bucket: Column | None = None) -> StreamingQuery:
     """Run a streaming aggregation in update mode into a keyed upsert table."""
     use_rocksdb_state(aggregated.sparkSession)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, path, keys, buckets, bucketing)
+        upsert_by_key(batch, path, keys, bucket)
 
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))

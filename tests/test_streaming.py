@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shipmart.operators.intermediate import invoice_totals, shipment_milestones
 from shipmart.operators.staging import stg_carrier_invoices, stg_warehouse_events
 from shipmart.streaming import jobs
-from shipmart.streaming.upsert import read_upserted
+from shipmart.streaming.upsert import read_upserted, upsert_by_key
 from tests.oracle import normalise
 from tests.test_golden import EVENT_COLS, EVENTS, INVOICE_COLS, INVOICES, text_frame
 
@@ -61,12 +61,13 @@ def test_invoice_totals_stream_counts_repeats_once_per_posting(spark, tmp_path):
     assert normalise(got.select(*want.columns).collect()) == normalise(want.collect())
 
 
-def test_prefix_buckets_give_the_same_table(spark, tmp_path):
-    from shipmart.streaming.upsert import key_prefix_buckets, upsert_by_key
-    rows = text_frame(spark, EVENTS + LATE_EVENTS, EVENT_COLS)
-    want = shipment_milestones(stg_warehouse_events(rows))
+def test_a_small_batch_leaves_most_files_alone(spark, tmp_path):
     path = str(tmp_path / "t")
-    for part in (EVENTS, EVENTS + LATE_EVENTS):
-        upsert_by_key(shipment_milestones(stg_warehouse_events(text_frame(spark, part, EVENT_COLS))), path,
-                      ["sales_document_id"], bucketing=key_prefix_buckets(2))
-    assert normalise(read_upserted(spark, path).select(*want.columns).collect()) == normalise(want.collect())
+    orders = spark.range(0, 2_000_000, 10_000).select(F.format_string("%010d", "id").alias("order_id"), F.lit(1).alias("n"))
+    upsert_by_key(orders, path, ["order_id"])
+    before = set(read_upserted(spark, path).inputFiles())
+    upsert_by_key(orders.where("order_id >= '0001950000'").withColumn("n", F.lit(2)), path, ["order_id"])
+    after = read_upserted(spark, path)
+    assert len(before) >= 15
+    assert len(before & set(after.inputFiles())) == len(before) - 1
+    assert after.groupBy("n").count().orderBy("n").collect() == [(1, 195), (2, 5)]
