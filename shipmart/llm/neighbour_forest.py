@@ -5,11 +5,16 @@ lies between two random vectors of its node, at the median, so leaves fill evenl
 A query walks all trees through one priority queue and opens the leaves that lie
 closest to it, in whatever tree they are; what it finds there is ranked by exact
 cosine.
+
+How large a share of the table must be opened depends on its size and on how its
+vectors lie. So some queries are first compared with all rows, and the leaves are
+made larger until those that a query opens hold nearly all true neighbours.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,14 +24,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipmart.llm.storage import steady_sample, store
-from shipmart.llm.vectors import answers, best_rows, few_of_each, is_query, matrix, usable_vectors
+from shipmart.llm.vectors import BLOCK_ROWS, answers, best_rows, few_of_each, is_query, matrix, usable_vectors
 
 #: Vectors that the trees are grown on, those with the smallest hashes of their ids.
 SAMPLE_ROWS = 20_000
 TREES = 8
+#: Rows of a leaf, unless too few neighbours are found that way.
 LEAF_ROWS = 1_000
 #: Leaves that a query opens, over all trees.
 OPENED = 72
+#: Queries that are compared with all rows, and the share of their neighbours that the opened leaves must hold.
+PROBES = 200
+LEAST_FOUND = 0.95
+ANSWERS = "query_id long, rank int, vec_id long, score double"
 
 
 @dataclass
@@ -88,10 +98,39 @@ def nearest_leaves(forest: list[Tree], query: np.ndarray, opened: int) -> list[t
     return found
 
 
+def true_neighbours(data: DataFrame, probes: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` nearest of all rows for each of a few unit vectors: their places in ``probes``, and the neighbours."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, held = matrix(batch["v"]), batch["vec_id"].to_numpy()
+            scores = probes @ (rows / np.linalg.norm(rows, axis=1, keepdims=True)).T
+            scores[ids[:, None] == held] = -np.inf
+            best = [best_rows(row, held, count) for row in scores]
+            probe, near = np.repeat(np.arange(len(best)), [len(b) for b in best]), np.concatenate(best)
+            yield pa.RecordBatch.from_arrays([pa.array(probe), pa.array(scores[probe, near]), batch["vec_id"].take(pa.array(near)), batch["v"].take(pa.array(near))],
+                                             ["probe", "score", "vec_id", "v"])
+
+    found = data.mapInArrow(compare, "probe long, score double, vec_id long, v array<double>").where("score > double('-infinity')")
+    place = F.expr("row_number() OVER (PARTITION BY probe ORDER BY score DESC, vec_id)")
+    best = found.select("probe", "v", place.alias("place")).where(F.col("place") <= count).toArrow()
+    near = matrix(best["v"]) if best.num_rows else probes[:0]
+    return best["probe"].to_numpy(), near / np.linalg.norm(near, axis=1, keepdims=True)
+
+
+def share_found(forest: list[Tree], probes: np.ndarray, probe: np.ndarray, near: np.ndarray, opened: int) -> float:
+    """The share of the neighbours ``near`` that lie in a leaf opened for their query."""
+    leaves = [set(nearest_leaves(forest, q, opened)) for q in probes]
+    places = np.stack([tree.leaf_of(near) for tree in forest], 1).tolist()
+    return sum(any(at in leaves[p] for at in enumerate(row)) for p, row in zip(probe, places)) / max(len(near), 1)
+
+
 def nearest_neighbours(table: DataFrame, count: int = 5, every: int = 50, trees: int = TREES, leaf_rows: int = LEAF_ROWS,
                        opened: int = OPENED, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """The ``count`` nearest found for each row of ``table`` (vec_id, embedding) whose id is divisible by ``every``.
 
+    Leaves hold ``leaf_rows`` rows, or more if a query's ``opened`` leaves would
+    else miss too many neighbours.
+
     (query_id, rank, vec_id, score), score being the cosine in double precision
     and ties going to the smaller id. Null, empty and zero vectors and those with
     null or non-finite components take no part; repeated rows count once. An
@@ -104,12 +143,24 @@ def nearest_neighbours(table: DataFrame, count: int = 5, every: int = 50, trees:
     total = rows.count()
     sample = steady_sample(rows, total, sample_rows, "vec_id").toArrow()
     if not total:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return spark.createDataFrame([], ANSWERS)
     points = matrix(sample["v"])
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     share = len(points) / total
-    forest = [grow(points, max(leaf_rows * share, 8), seed) for seed in range(trees)]
-    blocks = max(1, round(8 / (leaf_rows * share)))  # once the sample is too small to split further, leaves are dealt out in blocks
+    queries = rows.where(is_query(every))
+    distinct = queries.groupBy("v").agg(F.min("vec_id").alias("vec_id")).select("vec_id", "v")
+    tried = steady_sample(distinct, distinct.count(), PROBES, "vec_id").toArrow()
+    if not tried.num_rows:
+        return spark.createDataFrame([], ANSWERS)
+    probes = matrix(tried["v"])
+    probes /= np.linalg.norm(probes, axis=1, keepdims=True)
+    probe, near = true_neighbours(data, probes, tried["vec_id"].to_numpy(), count)
+    leaf_rows = max(leaf_rows, 8 / share)  # the sample can't be split further
+    forest = [grow(points, leaf_rows * share, seed) for seed in range(trees)]
+    while any(len(tree.middles) for tree in forest) and share_found(forest, probes, probe, near, opened) < LEAST_FOUND:
+        leaf_rows *= 2
+        forest = [grow(points, leaf_rows * share, seed) for seed in range(trees)]
+    blocks = math.ceil(min(leaf_rows, total) / BLOCK_ROWS)  # large leaves are dealt out in blocks
     schema = "tree int, leaf int, block int, vec_id long, v array<double>"
 
     def emit(batch: pa.RecordBatch, row: np.ndarray, tree: np.ndarray, leaf: np.ndarray, block: np.ndarray) -> pa.RecordBatch:
@@ -143,8 +194,6 @@ def nearest_neighbours(table: DataFrame, count: int = 5, every: int = 50, trees:
         return pa.table(dict(zip(("asked", "vec_id", "score"), map(list, zip(*out)))) if out else {"asked": [], "vec_id": [], "score": []},
                         pa.schema([("asked", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
 
-    queries = rows.where(is_query(every))
-    distinct = queries.groupBy("v").agg(F.min("vec_id").alias("vec_id")).select("vec_id", "v")
     keys = ["tree", "leaf", "block"]
     found = (distinct.mapInArrow(ask, schema).groupBy(*keys).cogroup(data.mapInArrow(index, schema).groupBy(*keys))
              .applyInArrow(rank, "asked long, vec_id long, score double"))

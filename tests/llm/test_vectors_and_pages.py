@@ -57,7 +57,18 @@ def test_forest_finds_most_neighbours(spark):
     data /= np.linalg.norm(data, axis=1, keepdims=True)
     true = plain_best(np.round(data[::50] @ data.T, 12), ids, ids[::50])
     assert len(got) == 60 and len({(q, v) for q, _, v in true} & {(r.query_id, r.vec_id) for r in got}) >= 54
-    assert neighbour_forest.nearest_neighbours(table(spark, [])).count() == 0
+    for few in ([], [(0, [1.0, 2.0])], [(1, [1.0, 2.0]), (2, [2.0, 1.0])]):
+        assert neighbour_forest.nearest_neighbours(table(spark, few)).count() == 0
+
+
+def test_forest_finds_neighbours_however_small_the_opened_share(spark):
+    data = np.random.default_rng(10).normal(size=(3000, 16))
+    got = neighbour_forest.nearest_neighbours(table(spark, [(i, v.tolist()) for i, v in enumerate(data)]), leaf_rows=20, opened=12).collect()
+    data = data.astype(np.float32).astype(np.float64)
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    ids = np.arange(3000)
+    true = plain_best(data[::50] @ data.T, ids, ids[::50])
+    assert len(got) == 300 and len({(q, v) for q, _, v in true} & {(r.query_id, r.vec_id) for r in got}) >= 270
 
 
 def test_runs_merge_in_order():
