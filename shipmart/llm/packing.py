@@ -17,6 +17,7 @@ import os
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,16 +42,18 @@ def byte_encoder(tokenizer_json: str) -> tiktoken.Encoding:
 
     Such files write bytes as printable characters: those that print stand for
     themselves, the others are counted up from 256. Merges must be ranked by id.
+    Added tokens, such as an end mark, are one id wherever a text spells them.
     """
-    model = json.loads(tokenizer_json)["model"]
+    tokenizer = json.loads(tokenizer_json)
+    model, added = tokenizer["model"], {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-    ranks = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if all(c in byte for c in token) and not (token[:2] == "<|" and token[-2:] == "|>")}
+    ranks = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if token not in added and all(c in byte for c in token)}
     pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
     order = [model["vocab"][a + b] for a, b in pairs]
     if order != sorted(order):
         raise ValueError("the tokenizer's merges aren't in the order of their ids")
-    return tiktoken.Encoding("byte-level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=added)
 
 
 def cuts(n: int, capacity: int) -> list[tuple[int, int]]:
@@ -69,7 +72,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_i
         tokenizer_json = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = byte_encoder(tokenizer_json).encode_ordinary, np.array([end_id], "<u4").tobytes()
+        encode, end = partial(byte_encoder(tokenizer_json).encode, allowed_special="all"), np.array([end_id], "<u4").tobytes()
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in (whole.slice(i, _ROWS) for whole in batches for i in range(0, whole.num_rows, _ROWS)):
             rows, out, tokens = [], [], []
