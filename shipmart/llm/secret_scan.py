@@ -5,8 +5,10 @@ found by pattern. Other keys are just random letters, so every long run of key
 characters goes through a battery of tests for the smallest encoding that fits
 it: letter counts against a uniform alphabet, runs above and below the middle of
 the alphabet, and correlation between neighbours. A run that passes as random is
-reported only if ordinary text is unlikely to look so even; how many chance
-finds the corpus lets through is held down for short and long runs separately.
+reported only if ordinary text is unlikely to have letters so even, or to have its
+letters follow each other so; what follows what is learned from all documents. How
+many chance finds the corpus lets through is held down for short and long runs
+separately.
 """
 
 from __future__ import annotations
@@ -52,6 +54,10 @@ ENCODINGS = (
     Encoding(_LOWER + _DIGITS, 1.4), Encoding(_LOWER.upper() + _LOWER + _DIGITS, 3.0),
     Encoding(_LOWER.upper() + _LOWER + _DIGITS + "+/", 3.0), Encoding(_LOWER.upper() + _LOWER + _DIGITS + "-_", 3.0),
 )
+#: Characters of keys, and for each byte its place among them or, for all others, the place after the last.
+_KEY_LETTERS = (_LOWER.upper() + _LOWER + _DIGITS + "+/-_").encode()
+_OTHER = len(_KEY_LETTERS)
+_PLACE_OF_BYTE = np.array([_KEY_LETTERS.find(b) % (_OTHER + 1) for b in range(256)])
 _PLACES = [{letter: i for i, letter in enumerate(e.letters)} for e in ENCODINGS]
 
 
@@ -60,8 +66,13 @@ def _tail(z: float) -> float:
     return 0.5 * math.erfc(z / math.sqrt(2))
 
 
-def chance_if_ordinary(text: str) -> float:
-    """How likely ordinary text would look as random as ``text`` does; 1 if the battery rejects it."""
+def chance_if_ordinary(text: str, pairs: np.ndarray | None = None) -> float:
+    """How likely ordinary text would look as random as ``text`` does; 1 if the battery rejects it.
+
+    With ``pairs`` as ``letter_pairs`` gives them, the order of the letters counts
+    too: ordinary text is r times likelier as a random string with a chance of at
+    most 1 / r.
+    """
     body = text.rstrip("=")
     kind = next((k for k, places in enumerate(_PLACES) if all(c in places for c in body)), None)
     if kind is None or len(body) < LEAST_LENGTH or not re.search("[0-9]", body) or not re.search("[A-Za-z]", body):
@@ -81,7 +92,12 @@ def chance_if_ordinary(text: str) -> float:
     if min(battery) < LEAST_CHANCE:
         return 1.0
     excess = ENCODINGS[kind].excess
-    return _tail((size - 1 + excess * n - uneven) / (spread * math.sqrt(1 + 2 * excess)))
+    even = _tail((size - 1 + excess * n - uneven) / (spread * math.sqrt(1 + 2 * excess)))
+    if pairs is None:
+        return even
+    at = _PLACE_OF_BYTE[np.frombuffer(body.encode(), np.uint8)]
+    likelier = -n * math.log(size) - math.log(len(ENCODINGS)) - float(pairs[np.r_[_OTHER, at[:-1]], at].sum())
+    return min(1.0, 2 * min(even, math.exp(-max(likelier, 0.0))))
 
 
 def known_secrets(text: str) -> list[tuple[int, int, int, int]]:
@@ -93,11 +109,11 @@ def known_secrets(text: str) -> list[tuple[int, int, int, int]]:
 
 
 def _strength(chance: float) -> int:
-    """A step of the ladder on which chances are counted; higher is less likely."""
-    return min(int(-2 * math.log(max(chance, 1e-60))), 250)
+    """A step of the ladder on which chances are counted; higher is less likely, and only a chance of 1 is at 0."""
+    return 0 if chance >= 1 else min(max(int(-2 * math.log(max(chance, 1e-60))), 1), 250)
 
 
-def random_strings(text: str, known: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+def random_strings(text: str, known: list[tuple[int, int, int, int]], pairs: np.ndarray | None = None) -> list[tuple[int, int, int, int]]:
     """(start, end, length class, strength) of the long runs that no known secret touches."""
     found, next_known, covered = [], 0, 0
     for m in _RUN.finditer(text):
@@ -105,11 +121,41 @@ def random_strings(text: str, known: list[tuple[int, int, int, int]]) -> list[tu
             covered = max(covered, known[next_known][2])
             next_known += 1
         if covered <= m.start():
-            found.append((m.start(), m.end(), len(m[0]).bit_length(), _strength(chance_if_ordinary(m[0]))))
+            found.append((m.start(), m.end(), len(m[0]).bit_length(), _strength(chance_if_ordinary(m[0], pairs))))
     return found
 
 
-def reported_strengths(docs: DataFrame, false_share: float = FALSE_SHARE) -> dict[int, int]:
+def letter_pairs(docs: DataFrame) -> np.ndarray:
+    """Log chances of each key character after each other one in the texts of ``docs``; the last row is for the first of a run.
+
+    Known secrets and runs that pass as random are left out. Rare pairs lean on how
+    common their second letter is.
+    """
+    size = _OTHER + 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size * size, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                text = text.as_py() or ""
+                known, parts, end = known_secrets(text), [], 0
+                for start, stop in sorted([(k[0], k[2]) for k in known] + [(r[0], r[1]) for r in random_strings(text, known) if r[3]]):
+                    parts.append(text[end:start])
+                    end = max(end, stop)
+                places = _PLACE_OF_BYTE[np.frombuffer(" ".join(["", *parts, text[end:]]).encode(), np.uint8)]
+                counts += np.bincount(places[:-1] * size + places[1:], minlength=size * size)
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["pair", "n"])
+
+    counts = np.zeros(size * size)
+    for r in docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        counts[r.pair] = r.n
+    follow = counts.reshape(size, size)[:, :_OTHER]
+    common = (follow.sum(0) + 0.5) / (follow.sum() + 0.5 * _OTHER)
+    return np.log((follow + 5 * common) / (follow.sum(1, keepdims=True) + 5))
+
+
+def reported_strengths(docs: DataFrame, pairs: np.ndarray, false_share: float = FALSE_SHARE) -> dict[int, int]:
     """For each length class the least strength to report.
 
     All long runs of the corpus are counted by class and strength. A step is
@@ -122,7 +168,7 @@ def reported_strengths(docs: DataFrame, false_share: float = FALSE_SHARE) -> dic
         for batch in batches:
             for text in batch["text"]:
                 text = text.as_py() or ""
-                for _, _, kind, strength in random_strings(text, known_secrets(text)):
+                for _, _, kind, strength in random_strings(text, known_secrets(text), pairs):
                     counts[kind, strength] = counts.get((kind, strength), 0) + 1
         yield pa.RecordBatch.from_pylist([{"kind": k, "strength": s, "n": n} for (k, s), n in counts.items()],
                                          pa.schema([("kind", pa.int32()), ("strength", pa.int32()), ("n", pa.int64())]))
@@ -139,11 +185,11 @@ def reported_strengths(docs: DataFrame, false_share: float = FALSE_SHARE) -> dic
     return out
 
 
-def secrets(text: str | None, strengths: dict[int, int]) -> list[tuple[int, int, int, int]]:
+def secrets(text: str | None, strengths: dict[int, int], pairs: np.ndarray) -> list[tuple[int, int, int, int]]:
     """All secrets of a text as ``known_secrets`` gives them, random strings included."""
     text = text or ""
     known = known_secrets(text)
-    return sorted(known + [(a, 3, b, a) for a, b, kind, strength in random_strings(text, known) if strength >= strengths.get(kind, 1 << 30)])
+    return sorted(known + [(a, 3, b, a) for a, b, kind, strength in random_strings(text, known, pairs) if strength >= strengths.get(kind, 1 << 30)])
 
 
 def _joined(found: list[tuple[int, int, int, int]]) -> str:
@@ -158,11 +204,12 @@ def secret_spans(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFrame
     ``kind:start:end`` in characters. Null and empty texts have none. Repeated
     rows and null ids are kept. Other columns are ignored.
     """
-    strengths = reported_strengths(docs, false_share)
+    pairs = letter_pairs(docs)
+    strengths = reported_strengths(docs, pairs, false_share)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [secrets(t.as_py(), strengths) for t in batch["text"]]
+            found = [secrets(t.as_py(), strengths, pairs) for t in batch["text"]]
             counts = [pa.array([sum(s[1] == k for s in row) for row in found], pa.int64()) for k in range(4)]
             known = pa.array([_joined([s for s in row if s[1] < 3]) for row in found], pa.string())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *counts, known, pa.array(map(_joined, found), pa.string())],
@@ -177,14 +224,15 @@ def redact_secrets(docs: DataFrame, false_share: float = FALSE_SHARE) -> DataFra
 
     Names before a value stay. Texts without secrets, null ones too, are unchanged.
     """
-    strengths = reported_strengths(docs, false_share)
+    pairs = letter_pairs(docs)
+    strengths = reported_strengths(docs, pairs, false_share)
 
     @arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts:
             text, parts, end = text.as_py(), [], 0
-            for _, _, stop, start in secrets(text, strengths):
+            for _, _, stop, start in secrets(text, strengths, pairs):
                 if stop > end:
                     parts += [text[end:max(start, end)], PLACEHOLDER if start >= end else ""]
                     end = stop
