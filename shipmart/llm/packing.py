@@ -16,8 +16,8 @@ import json
 import os
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shipmart.llm.storage import store
 
@@ -56,6 +57,20 @@ def byte_encoder(tokenizer_json: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=added)
 
 
+def text_encoder(tokenizer_json: str) -> Callable[[str], list[int]]:
+    """Encodes any text; the fast encoder gives up on about a million white spaces in a row, which then take the slow one."""
+    fast = byte_encoder(tokenizer_json)
+    slow = cache(lambda: Tokenizer.from_str(tokenizer_json))
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:
+            return slow().encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def cuts(n: int, capacity: int) -> list[tuple[int, int]]:
     """(start, length) of the pieces of ``n`` tokens: all full but the first."""
     first = (n - 1) % capacity + 1
@@ -72,7 +87,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_i
         tokenizer_json = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = partial(byte_encoder(tokenizer_json).encode, allowed_special="all"), np.array([end_id], "<u4").tobytes()
+        encode, end = text_encoder(tokenizer_json), np.array([end_id], "<u4").tobytes()
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in (whole.slice(i, _ROWS) for whole in batches for i in range(0, whole.num_rows, _ROWS)):
             rows, out, tokens = [], [], []
