@@ -13,18 +13,19 @@ from shipmart.llm.storage import store
 BLOCK_ROWS = 20_000
 
 
-def usable_vectors(table: DataFrame, convert: str) -> DataFrame:
+def usable_vectors(table: DataFrame, convert: str, *also: str) -> DataFrame:
     """(vec_id, v) of the vectors without null or non-finite components.
 
-    ``convert`` is the SQL that turns a component x into a number. Vectors of
+    ``convert`` is the SQL that turns a component x into a number, and ``also``
+    names columns to keep. Vectors of
     another length than the most common one can't be compared with the rest and
     are left out, as are rows without an id.
     """
     finite = "vec_id IS NOT NULL AND size(embedding) > 0 AND NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))"
-    rows = table.select(F.col("vec_id").cast("long"), F.expr("CAST(embedding AS ARRAY<DOUBLE>)").alias("embedding")).where(finite)
+    rows = table.select(F.col("vec_id").cast("long"), F.expr("CAST(embedding AS ARRAY<DOUBLE>)").alias("embedding"), *also).where(finite)
     sizes = rows.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     size = sizes["size"] if sizes else 0
-    return rows.where(F.size("embedding") == size).select("vec_id", F.expr(f"transform(embedding, x -> {convert})").alias("v"))
+    return rows.where(F.size("embedding") == size).select("vec_id", F.expr(f"transform(embedding, x -> {convert})").alias("v"), *also)
 
 
 def few_of_each(vectors: DataFrame, copies: int) -> DataFrame:
