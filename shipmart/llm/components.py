@@ -13,8 +13,12 @@ def _state(links: DataFrame) -> tuple:
 
 
 def _nearest(links: DataFrame) -> DataFrame:
-    """The smallest neighbour of each node; partial minima keep a hot node's rows out of the shuffle."""
-    return links.groupBy("node").agg(F.min("root").alias("least"))
+    """The smallest neighbour of each node; partial minima keep a hot node's rows out of the shuffle.
+
+    Stored, so that a join with it has plain scans on both sides and Spark can
+    split a busy node's rows between tasks.
+    """
+    return store(links.groupBy("node").agg(F.min("root").alias("least")), "nearest")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,8 +30,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass hangs the larger neighbours of a node on its smallest one, then
     the smaller neighbours too, until the links are stars around the roots.
-    Links are stored between passes, so both sides of each join are plain scans
-    or aggregates and a busy node's links can be split between tasks.
     """
     a, b = (F.col(c) for c in edges.columns)
     links = store(edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct(), "links")
@@ -39,11 +41,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
         larger = (both.where("root > node").join(least, "node")
                   .select(F.col("root").alias("node"), F.col("least").alias("root")).distinct())
         larger = store(larger, "links")
-        smaller = (larger.join(_nearest(larger), "node").where("root != least")
+        nearest = _nearest(larger)
+        smaller = (larger.join(nearest, "node").where("root != least")
                    .select(F.col("root").alias("node"), F.col("least").alias("root")))
-        hung = _nearest(larger).select("node", F.col("least").alias("root"))
+        hung = nearest.select("node", F.col("least").alias("root"))
         links = store(smaller.unionByName(hung).distinct(), "links")
         before, state = state, _state(links)
         if before == state:
             break
     return links
+
+
+def smallest_ids(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, root, component_id): each node's component, by its smallest node and by the smallest doc_id of its ``rows`` (node, doc_id).
+
+    Nodes of one component are joined by ``edges``. component_id is null if no row has an id.
+    """
+    roots = connected_components(edges)
+    firsts = store(rows.groupBy("node").agg(F.min("doc_id").alias("first")), "firsts")
+    groups = store(firsts.join(roots, "node", "left").select("node", "first", F.coalesce("root", "node").alias("root")), "groups")
+    least = store(groups.groupBy("root").agg(F.min("first").alias("component_id")), "least")
+    return store(groups.join(least, "root").select("node", "root", "component_id"), "groups")

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipmart.llm.components import connected_components
+from shipmart.llm.components import smallest_ids
 from shipmart.llm.storage import store
 
 SHINGLE_WORDS = 4
@@ -59,13 +59,15 @@ def _signed(value: int) -> int:
 
 
 def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, print) for every row, the fingerprint as a signed long."""
+    """Every row with the fingerprint of its text, a signed long named print, in place of the text."""
+    kept = [c for c in docs.columns if c != "text"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(t.as_py(), size) for t in batch["text"]], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints)], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(prints)], [*kept, "print"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, print long")
+    return docs.mapInArrow(run, ", ".join(f"{c} {t}" for c, t in docs.dtypes if c in kept) + ", print long")
 
 
 def spanning_links(values: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -169,23 +171,23 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, radius: int = MA
     the component of their fingerprint; it is null if no member has an id.
     Repeated rows come out as often as they came in. Other columns are ignored.
     """
-    prints = store(fingerprints(docs, size), "fingerprints")
-    roots = connected_components(fingerprint_links(prints, radius))
-    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
-    groups = store(firsts.join(roots, firsts["print"] == roots["node"], "left")
-                   .select("print", "first", F.coalesce("root", "print").alias("root")), "groups")
-    least = groups.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = store(groups.join(least, "root").select("print", "component_id"), "groups")
-    return prints.join(named, "print").select(
+    prints = store(fingerprints(docs.select(F.col("doc_id").cast("long"), "text"), size), "fingerprints")
+    named = smallest_ids(prints.select(F.col("print").alias("node"), "doc_id"), fingerprint_links(prints, radius))
+    return prints.join(named.withColumnRenamed("node", "print"), "print").select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, size: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
-    """``docs`` with only the smallest doc_id of each group of near-duplicates.
+    """``docs`` with exactly one row of each group of near-duplicates: the one with the smallest doc_id.
 
-    Rows that repeat a kept doc_id collapse to one. Rows without a doc_id can't
-    be told apart, so all of them stay.
+    Rows are told apart by their id and a hash of all columns, so texts that share
+    an id, or have none, are judged on their own. Rows with an id go before those
+    without. A row that is repeated as a whole stays once.
     """
-    kept = near_duplicates(docs, size, radius).where("doc_id = component_id").select("doc_id").distinct()
-    with_id = docs.where("doc_id IS NOT NULL").join(kept, "doc_id").dropDuplicates(["doc_id"])
-    return with_id.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64(*docs.columns).alias("digest"), F.struct("*").alias("doc"))
+    prints = store(fingerprints(rows.drop("doc"), size), "fingerprints")
+    groups = smallest_ids(prints.select(F.col("print").alias("node"), "doc_id"), fingerprint_links(prints, radius))
+    first = prints.join(groups.select(F.col("node").alias("print"), "root"), "print").groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first"))
+    kept = store(first.select("first.doc_id", "first.digest"), "kept")
+    once = rows.drop("text").withColumn("copy", F.expr("row_number() OVER (PARTITION BY digest, doc_id ORDER BY digest)")).where("copy = 1")
+    return once.join(kept, (once["digest"] == kept["digest"]) & once["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").select("doc.*")

@@ -5,7 +5,7 @@ import xxhash
 
 from shipmart.llm import simhash
 from shipmart.llm.components import connected_components
-from tests.llm.texts import documents, odd_texts
+from tests.llm.texts import documents, odd_texts, words
 
 
 def plain_fingerprint(text):
@@ -44,9 +44,15 @@ def test_one_document_of_each_group_stays(spark):
     docs = documents(spark)
     kept = simhash.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    ids = [r.doc_id for r in kept.collect()]
-    assert sorted(i for i in ids if i is not None) == sorted({c for i, _, c in plain_groups(odd_texts()) if i == c and i is not None})
-    assert ids.count(None) == 2
+    groups = {i: c for i, _, c in plain_groups(odd_texts()) if i is not None}
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([*((i, dict(odd_texts())[i]) for i in groups if groups[i] == i), (None, words(8, 50))], key=str)
+
+
+def test_texts_with_one_id_are_judged_apart(spark):
+    texts = [words(60 + i, 40) for i in range(6)]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[1]), (None, texts[2]), (None, texts[3]), (None, texts[3]), (3, texts[3]), (0, texts[4]), (None, texts[4])]
+    kept = simhash.keep_one_of_each(documents(spark, rows)).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted([(1, texts[0]), (1, texts[1]), (None, texts[2]), (3, texts[3]), (0, texts[4])], key=str)
 
 
 def test_every_close_pair_shares_a_bucket():
