@@ -12,6 +12,7 @@ from shipmart.llm import (
     quality,
     repeated_text,
     secret_scan,
+    shingle_join,
     simhash,
     url_rules,
     web_archive,
@@ -70,3 +71,8 @@ def encoded_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:
     """The URL rule and verdict for every page."""
     return url_rules.judge_urls(read_table(spark, source_dir, "pages"), url_rules.default_rules(spark))
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share most of their word shingles."""
+    return shingle_join.near_duplicates(read_table(spark, source_dir, "documents"))
