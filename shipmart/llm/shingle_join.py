@@ -33,35 +33,28 @@ COUNTED = 1 << 22
 #: Sets that one task compares with their leader, and sets in a block that is compared pair by pair.
 GROUP_SETS = 4096
 BLOCK_SETS = 256
+#: Common shingles are numbered from here, the hashes of the others stay below.
+_COMMON = 1 << 62
 _FACTOR, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
-class _Words(dict):
-    """Hashes of words, kept for the next text."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1 << 18:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
-def shingles(text: str | None, size: int = SHINGLE_WORDS, words: _Words | None = None) -> np.ndarray:
+def shingles(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     """The hashes of a text's distinct word shingles, ascending.
 
     A-Z are lower-cased and ASCII white space parts the words. A text with fewer
     than ``size`` words is one shingle, a text without words or a null has none.
     """
-    found = (text or "").encode().lower().split()
-    codes = np.fromiter(map((_Words() if words is None else words).__getitem__, found), np.uint64, len(found))
+    words = (text or "").encode().lower().split()
+    codes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     span = min(size, len(codes))
-    out = codes[:len(codes) - span + 1].copy() if span else codes
+    out = codes[:len(codes) - span + 1].copy()
     for i in range(1, span):
         out *= _FACTOR
         out += codes[i:len(codes) - span + 1 + i]
     out ^= out >> np.uint64(32)
     out *= _MIX
-    return np.unique(out)
+    out.sort()
+    return out[np.r_[True, out[1:] != out[:-1]]] if words else out[:0]
 
 
 def _key(tokens: np.ndarray) -> int:
@@ -76,16 +69,17 @@ def _batch(**columns) -> pa.RecordBatch:
 def _describe(size: int) -> Callable:
     """For each row its id, set size and set key; beside them, how often each shingle repeats among some millions."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, held, total = _Words(), [], 0
+        held, total = [], 0
 
         def counted() -> pa.RecordBatch:
-            tokens, counts = np.unique(np.concatenate(held), return_counts=True)
-            tokens, counts = tokens[counts > 1].view(np.int64).tolist(), counts[counts > 1].tolist()
+            tokens = np.sort(np.concatenate(held))
+            tokens, counts = np.unique(tokens[1:][tokens[1:] == tokens[:-1]], return_counts=True)
+            tokens, counts = tokens.view(np.int64).tolist(), (counts + 1).tolist()
             none = [None] * (len(tokens) + 1)
             return _batch(doc_id=none, key=none, n=none, token=[None, *tokens], seen=[1, *counts])
 
         for batch in batches:
-            sets = [shingles(t.as_py(), size, words) for t in batch["text"]]
+            sets = [shingles(t.as_py(), size) for t in batch["text"]]
             none = [None] * len(sets)
             yield _batch(doc_id=batch["doc_id"], key=[_key(s) for s in sets], n=[len(s) for s in sets], token=none, seen=none)
             held += [s for s in sets if len(s)]
@@ -116,28 +110,20 @@ def _common_shingles(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return tokens[order], rank
 
 
-def _band(n: np.ndarray, percent: int) -> np.ndarray:
-    """Sizes in steps; sets that can be similar are at most one step apart."""
-    return np.floor(np.log(n) / (math.log(100 / percent) * 1.0001)).astype(np.int64)
+def _ordered(tokens: np.ndarray, common: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """A set's shingles as ascending numbers in an order that all sets share: common ones last, the most common at the end."""
+    at = np.minimum(np.searchsorted(common, tokens), max(len(common) - 1, 0))
+    known = common[at] == tokens if len(common) else np.zeros(len(tokens), bool)
+    return np.concatenate([(tokens[~known] >> np.uint64(2)).view(np.int64), _COMMON + np.sort(rank[at[known]])])
 
 
-def _index(size: int, percent: int, common: np.ndarray, rank: np.ndarray) -> Callable:
-    """Index entries for the rarest shingles of each set: enough that similar sets share one."""
+def _sketches(size: int, percent: int, common: np.ndarray, rank: np.ndarray) -> Callable:
+    """The first shingles of each set in the shared order: enough that similar sets have one of them in common."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words()
         for batch in batches:
-            sets = [s for t in batch["text"] if len(s := shingles(t.as_py(), size, words))]
-            parts, often = [], []
-            for tokens in sets:
-                at = np.minimum(np.searchsorted(common, tokens), max(len(common) - 1, 0))
-                known = common[at] == tokens if len(common) else np.zeros(len(tokens), bool)
-                ordered = np.concatenate([tokens[~known], tokens[known][np.argsort(rank[at[known]])]])[:len(tokens) * (100 - percent) // 100 + 1]
-                parts.append(ordered)
-                often.append(np.arange(len(ordered)) >= len(tokens) - known.sum())
-            if sets:
-                lengths, n = np.array([len(p) for p in parts]), np.array([len(s) for s in sets])
-                yield _batch(token=np.concatenate(parts).view(np.int64), common=pa.array(np.concatenate(often)), key=np.repeat([_key(s) for s in sets], lengths),
-                             n=np.repeat(n, lengths), place=np.concatenate([np.arange(k) for k in lengths]), band=np.repeat(_band(n, percent), lengths))
+            sets = [s for t in batch["text"] if len(s := shingles(t.as_py(), size))]
+            first = [_ordered(s, common, rank)[:len(s) * (100 - percent) // 100 + 1] for s in sets]
+            yield _batch(key=[_key(s) for s in sets], n=[len(s) for s in sets], tokens=pa.array(first, pa.list_(pa.int64())))
 
     return run
 
@@ -177,9 +163,8 @@ def _follow(percent: int) -> Callable:
 def _read_sets(size: int) -> Callable:
     """The shingles of the wanted sets, from the text of one document each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words()
         for batch in batches:
-            sets = [(k, s) for k, t in zip(batch["key"].to_pylist(), batch["text"]) if _key(s := shingles(t.as_py(), size, words)) == k]
+            sets = [(k, s) for k, t in zip(batch["key"].to_pylist(), batch["text"]) if _key(s := shingles(t.as_py(), size)) == k]
             tokens = pa.array([s.view(np.int64) for _, s in sets], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in sets], pa.int64()), tokens], ["key", "tokens"])
 
@@ -217,48 +202,87 @@ def _spanning(linked: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
-def _link_block(percent: int) -> Callable:
-    """Compare all sets of a block with one another; blocks come one after the other."""
-    def solve(keys: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
-        owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-        tokens, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        shared = np.flatnonzero(counts > 1)
-        place = np.full(len(tokens), -1)
-        place[shared] = np.arange(len(shared))
-        owner, column = owner[place[column] >= 0], place[column][place[column] >= 0]
-        both = np.zeros((len(sets), len(sets)))
-        for start in range(0, len(shared), 4096):
-            held = np.zeros((len(sets), 4096), np.float32)
-            now = (column >= start) & (column < start + 4096)
-            held[owner[now], column[now] - start] = 1
-            both += held @ held.T
-        sizes = np.array([len(s) for s in sets])
-        return [(keys[i], keys[j]) for i, j in _spanning((100 + percent) * both >= percent * (sizes[:, None] + sizes))]
+def _in_common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements every two of the ``sets`` share, as a matrix; only elements of several sets are looked at."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    tokens, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    place = np.where(counts > 1, np.cumsum(counts > 1) - 1, -1)[column]
+    owner, place = owner[place >= 0], place[place >= 0]
+    both = np.zeros((len(sets), len(sets)))
+    for start in range(0, int((counts > 1).sum()), 4096):
+        held, now = np.zeros((len(sets), 4096), np.float32), (place >= start) & (place < start + 4096)
+        held[owner[now], place[now] - start] = 1
+        both += held @ held.T
+    return both
+
+
+def _similar(both: np.ndarray, n: np.ndarray, percent: int) -> np.ndarray:
+    return (100 + percent) * both >= percent * (n[:, None] + n)
+
+
+def _may_be_similar(sketches: list[np.ndarray], n: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets could be similar by all that their sketches tell.
+
+    Up to where the shorter of two sketches ends, both sets are known, so
+    what differs there differs for good. Beyond, at least their sizes are known.
+    """
+    ends = np.array([s[-1] if len(s) < k else np.iinfo(np.int64).max for s, k in zip(sketches, n)])
+    known = np.stack([np.searchsorted(s, ends, side="right") for s in sketches])
+    rest = n[:, None] - known
+    return _similar(_in_common(sketches) + np.minimum(rest, rest.T), n, percent)
+
 
+def _by_block(solve: Callable, names: tuple[str, ...]) -> Callable:
+    """Give ``solve`` all rows of one block at a time: their keys, sizes, closeness to the leader, and elements."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, keys, sets = None, [], []
+        now, rows = None, []
+
+        def solved() -> list[tuple]:
+            if len(rows) < 2:
+                return []
+            keys, n, close, sets = zip(*rows)
+            return solve(now, keys, np.array(n), np.array(close, bool), sets)
+
         for batch in batches:
             found = []
-            for group, key, tokens in zip(zip(*(batch[c].to_pylist() for c in ("leader", "low", "high"))), batch["key"].to_pylist(), batch["tokens"]):
-                if group != now:
-                    found += solve(keys, sets) if len(keys) > 1 else []
-                    now, keys, sets = group, [], []
-                keys.append(key)
-                sets.append(tokens.values.to_numpy())
+            for block, *row, tokens in zip(zip(*(batch[c].to_pylist() for c in ("leader", "low", "high"))), *(batch[c].to_pylist() for c in ("key", "n", "close")), batch["tokens"]):
+                if block != now:
+                    found += solved()
+                    now, rows = block, []
+                rows.append((*row, tokens.values.to_numpy()))
             if found:
-                yield _batch(a=[f[0] for f in found], b=[f[1] for f in found])
-        if len(keys) > 1 and (found := solve(keys, sets)):
-            yield _batch(a=[f[0] for f in found], b=[f[1] for f in found])
+                yield _batch(**dict(zip(names, zip(*found))))
+        if found := solved():
+            yield _batch(**dict(zip(names, zip(*found))))
 
     return run
 
 
-def _candidates(docs: DataFrame, counts: DataFrame, size: int, percent: int) -> DataFrame:
+def _with_partner(percent: int) -> Callable:
+    """Rows of a block that may be similar to another one; two that are close to the leader are linked already."""
+    def solve(block, keys, n, close, sketches):
+        near = _may_be_similar(sketches, n, percent) & ~(close[:, None] & close)
+        np.fill_diagonal(near, False)
+        return [(*block, keys[i], n[i], close[i]) for i in np.flatnonzero(near.any(0))]
+
+    return solve
+
+
+def _linked(percent: int) -> Callable:
+    def solve(block, keys, n, close, sets):
+        return [(keys[i], keys[j]) for i, j in _spanning(_similar(_in_common(sets), n, percent))]
+
+    return solve
+
+
+def _candidates(sketches: DataFrame, percent: int) -> DataFrame:
     """(key, leader): every two similar sets have a leader in common, or one leads the other."""
-    entries = store(docs.select("text").mapInArrow(_index(size, percent, *_common_shingles(counts)), "token long, common boolean, key long, n long, place long, band long"), "index")
-    rare = (entries.where("NOT common").select("token", "key", "n", "place", "band").repartition("token").sortWithinPartitions("token")
+    # Sizes in steps; the sets that can be similar are at most one step apart.
+    band = F.floor(F.log("n") / (math.log(100 / percent) * 1.0001))
+    entries = sketches.select("key", "n", band.alias("band"), F.posexplode("tokens").alias("place", "token"))
+    rare = (entries.where(F.col("token") < _COMMON).select("token", "key", "n", "place", "band").repartition("token").sortWithinPartitions("token")
             .mapInArrow(_follow(percent), "key long, leader long"))
-    often = entries.where("common").select("token", "key", "n", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
+    often = entries.where(F.col("token") >= _COMMON).select("token", "key", "n", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
     leaders = store(often.groupBy("token", "band").agg(F.min(F.struct("n", "key")).alias("least")).select("token", "band", F.col("least.key").alias("leader")), "leaders")
     return store(rare.unionByName(often.join(leaders, ["token", "band"]).where("key != leader").select("key", "leader")).distinct(), "candidates")
 
@@ -266,28 +290,35 @@ def _candidates(docs: DataFrame, counts: DataFrame, size: int, percent: int) ->
 def set_links(docs: DataFrame, sets: DataFrame, counts: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, group_sets: int = GROUP_SETS,
               block_sets: int = BLOCK_SETS) -> DataFrame:
     """Links (a, b) between set keys, enough to join all sets with a Jaccard similarity of ``percent`` or more."""
-    pairs = _candidates(docs, counts, size, percent)
+    sketches = docs.select("text").mapInArrow(_sketches(size, percent, *_common_shingles(counts)), "key long, n long, tokens array<long>")
+    sketches = store(sketches.withColumn("copy", F.expr("row_number() OVER (PARTITION BY key ORDER BY n)")).where("copy = 1").drop("copy"), "sketches")
+    pairs = _candidates(sketches, percent)
     wanted = pairs.select("key").unionByName(pairs.select(F.col("leader").alias("key"))).distinct()
     holders = store(sets.join(wanted, "key").groupBy("key").agg(F.min("doc_id").alias("holder")), "holders")
-    held = store(docs.select("doc_id", "text").join(holders, F.col("doc_id").eqNullSafe(F.col("holder"))).select("key", "text")
-                 .mapInArrow(_read_sets(size), "key long, tokens array<long>"), "sets")
+    held = store(docs.join(holders, F.col("doc_id").eqNullSafe(F.col("holder"))).select("key", "text").mapInArrow(_read_sets(size), "key long, tokens array<long>"), "sets")
     shares = store(pairs.groupBy("leader").agg(F.ceil(F.count("*") / group_sets).alias("shares")), "shares")
     led = pairs.join(shares, "leader").select("leader", F.pmod(F.xxhash64("key"), "shares").alias("share"), "key", F.lit(1).alias("place"))
     chiefs = shares.select("leader", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.col("leader").alias("key"), F.lit(0).alias("place"))
-    apart = store(led.unionByName(chiefs).join(held, "key").select("leader", "share", "place", "key", "tokens").repartition("leader", "share")
-                  .sortWithinPartitions("leader", "share", "place").mapInArrow(_apart_from_leader, "leader long, key long, n long, leader_n long, apart long"), "apart")
-    close = F.expr(f"apart * {100 + percent} <= (n + leader_n) * {100 - percent}")
+    apart = (led.unionByName(chiefs).join(held, "key").select("leader", "share", "place", "key", "tokens").repartition("leader", "share")
+             .sortWithinPartitions("leader", "share", "place").mapInArrow(_apart_from_leader, "leader long, key long, n long, leader_n long, apart long"))
+    apart = store(apart.withColumn("close", F.expr(f"apart * {100 + percent} <= (n + leader_n) * {100 - percent}")), "apart")
     # A set that isn't close can only be similar to sets at about the same distance from the leader.
-    far = store(apart.where(~close).groupBy("leader").agg(F.min("apart").alias("least"), F.min("n").alias("smallest"), F.max("n").alias("largest")), "far")
+    far = store(apart.where("NOT close").groupBy("leader").agg(F.min("apart").alias("least"), F.max("n").alias("largest")), "far")
     reach = f"(n + least(largest, n * 100 / {percent})) * {100 - percent} / {100 + percent}"
-    open_ = apart.join(far, "leader").where(~close | F.expr(f"apart >= least - {reach}")).select("leader", "key")
-    open_ = store(open_, "open")
-    blocks = store(open_.groupBy("leader").agg(F.count("*").alias("n")).where("n > 1").select("leader", F.ceil(F.col("n") / block_sets).alias("blocks")), "blocks")
-    dealt = open_.join(blocks, "leader").withColumn("own", F.pmod(F.xxhash64("key"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select("leader", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "key")
-    found = (dealt.join(held, "key").select("leader", "low", "high", "key", "tokens").repartition("leader", "low", "high").sortWithinPartitions("leader", "low", "high")
-             .mapInArrow(_link_block(percent), "a long, b long"))
-    return apart.where(close).select(F.col("key").alias("a"), F.col("leader").alias("b")).unionByName(found)
+    left = store(apart.join(far, "leader").where(f"NOT close OR apart >= least - {reach}").select("leader", "key", "n", "close"), "left")
+    blocks = store(left.groupBy("leader").agg(F.count("*").alias("rows")).where("rows > 1").select("leader", F.ceil(F.col("rows") / block_sets).alias("blocks")), "blocks")
+    dealt = left.join(blocks, "leader").withColumn("own", F.pmod(F.xxhash64("key"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("leader", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "key", "n", "close")
+    block = ["leader", "low", "high"]
+
+    def compare(rows: DataFrame, elements: DataFrame, solve: Callable, schema: str) -> DataFrame:
+        names = tuple(c.split()[0] for c in schema.split(", "))
+        return (rows.join(elements.select("key", "tokens"), "key").select(*block, "key", "n", "close", "tokens").repartition(*block).sortWithinPartitions(*block)
+                .mapInArrow(_by_block(solve(percent), names), schema))
+
+    likely = store(compare(dealt, sketches, _with_partner, "leader long, low long, high long, key long, n long, close long"), "likely")
+    found = compare(likely, held, _linked, "a long, b long")
+    return apart.where("close").select(F.col("key").alias("a"), F.col("leader").alias("b")).unionByName(found)
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
