@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipmart.llm.components import smallest_ids
+from shipmart.llm.components import connected_components, smallest_ids
 from shipmart.llm.storage import store
 
 SHINGLE_WORDS = 5
@@ -233,19 +233,19 @@ def _may_be_similar(sketches: list[np.ndarray], n: np.ndarray, percent: int) ->
 
 
 def _by_block(solve: Callable, names: tuple[str, ...]) -> Callable:
-    """Give ``solve`` all rows of one block at a time: their keys, sizes, closeness to the leader, and elements."""
+    """Give ``solve`` all rows of one block at a time: their keys, sizes, groups so far, and elements."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, rows = None, []
 
         def solved() -> list[tuple]:
             if len(rows) < 2:
                 return []
-            keys, n, close, sets = zip(*rows)
-            return solve(now, keys, np.array(n), np.array(close, bool), sets)
+            keys, n, group, sets = zip(*rows)
+            return solve(now, keys, np.array(n), np.array(group), sets)
 
         for batch in batches:
             found = []
-            for block, *row, tokens in zip(zip(*(batch[c].to_pylist() for c in ("leader", "low", "high"))), *(batch[c].to_pylist() for c in ("key", "n", "close")), batch["tokens"]):
+            for block, *row, tokens in zip(zip(*(batch[c].to_pylist() for c in ("leader", "low", "high"))), *(batch[c].to_pylist() for c in ("key", "n", "part")), batch["tokens"]):
                 if block != now:
                     found += solved()
                     now, rows = block, []
@@ -259,17 +259,16 @@ def _by_block(solve: Callable, names: tuple[str, ...]) -> Callable:
 
 
 def _with_partner(percent: int) -> Callable:
-    """Rows of a block that may be similar to another one; two that are close to the leader are linked already."""
-    def solve(block, keys, n, close, sketches):
-        near = _may_be_similar(sketches, n, percent) & ~(close[:, None] & close)
-        np.fill_diagonal(near, False)
-        return [(*block, keys[i], n[i], close[i]) for i in np.flatnonzero(near.any(0))]
+    """Rows of a block that may be similar to one that they aren't linked with yet."""
+    def solve(block, keys, n, group, sketches):
+        near = _may_be_similar(sketches, n, percent) & (group[:, None] != group)
+        return [(*block, keys[i], n[i], group[i]) for i in np.flatnonzero(near.any(0))]
 
     return solve
 
 
 def _linked(percent: int) -> Callable:
-    def solve(block, keys, n, close, sets):
+    def solve(block, keys, n, group, sets):
         return [(keys[i], keys[j]) for i, j in _spanning(_similar(_in_common(sets), n, percent))]
 
     return solve
@@ -305,20 +304,22 @@ def set_links(docs: DataFrame, sets: DataFrame, counts: DataFrame, size: int = S
     # A set that isn't close can only be similar to sets at about the same distance from the leader.
     far = store(apart.where("NOT close").groupBy("leader").agg(F.min("apart").alias("least"), F.max("n").alias("largest")), "far")
     reach = f"(n + least(largest, n * 100 / {percent})) * {100 - percent} / {100 + percent}"
-    left = store(apart.join(far, "leader").where(f"NOT close OR apart >= least - {reach}").select("leader", "key", "n", "close"), "left")
+    left = store(apart.join(far, "leader").where(f"NOT close OR apart >= least - {reach}").select("leader", "key", "n"), "left")
+    linked = connected_components(apart.where("close").select("key", "leader"))
     blocks = store(left.groupBy("leader").agg(F.count("*").alias("rows")).where("rows > 1").select("leader", F.ceil(F.col("rows") / block_sets).alias("blocks")), "blocks")
-    dealt = left.join(blocks, "leader").withColumn("own", F.pmod(F.xxhash64("key"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select("leader", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "key", "n", "close")
+    parts = left.join(linked.withColumnRenamed("node", "key"), "key", "left").select("leader", "key", "n", F.coalesce("root", "key").alias("part"))
+    dealt = parts.join(blocks, "leader").withColumn("own", F.pmod(F.xxhash64("key"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("leader", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "key", "n", "part")
     block = ["leader", "low", "high"]
 
     def compare(rows: DataFrame, elements: DataFrame, solve: Callable, schema: str) -> DataFrame:
         names = tuple(c.split()[0] for c in schema.split(", "))
-        return (rows.join(elements.select("key", "tokens"), "key").select(*block, "key", "n", "close", "tokens").repartition(*block).sortWithinPartitions(*block)
+        return (rows.join(elements.select("key", "tokens"), "key").select(*block, "key", "n", "part", "tokens").repartition(*block).sortWithinPartitions(*block)
                 .mapInArrow(_by_block(solve(percent), names), schema))
 
-    likely = store(compare(dealt, sketches, _with_partner, "leader long, low long, high long, key long, n long, close long"), "likely")
+    likely = store(compare(dealt, sketches, _with_partner, "leader long, low long, high long, key long, n long, part long"), "likely")
     found = compare(likely, held, _linked, "a long, b long")
-    return apart.where("close").select(F.col("key").alias("a"), F.col("leader").alias("b")).unionByName(found)
+    return linked.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found)
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
