@@ -35,6 +35,7 @@ GROUP_SETS = 4096
 BLOCK_SETS = 256
 #: Common shingles are numbered from here, the hashes of the others stay below.
 _COMMON = 1 << 62
+_LAST = (1 << 63) - 1
 _FACTOR, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -165,24 +166,29 @@ def _read_sets(size: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [(k, s) for k, t in zip(batch["key"].to_pylist(), batch["text"]) if _key(s := shingles(t.as_py(), size)) == k]
-            tokens = pa.array([s.view(np.int64) for _, s in sets], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in sets], pa.int64()), tokens], ["key", "tokens"])
+            yield _batch(key=[k for k, _ in sets], n=[len(s) for _, s in sets], tokens=pa.array([np.sort(s.view(np.int64)) for _, s in sets], pa.list_(pa.int64())))
 
     return run
 
 
 def _apart_from_leader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many shingles each set and its leader don't share; a leader comes before its sets."""
-    now, chief = None, None
+    """How many shingles each set and its leader don't share, at least; exact for whole sets.
+
+    Both are known up to where the shorter of two sketches ends. A leader comes
+    before its sets.
+    """
+    now, chief, chief_n = None, None, 0
     for batch in batches:
         found = []
-        for leader, share, key, tokens in zip(batch["leader"].to_pylist(), batch["share"].to_pylist(), batch["key"].to_pylist(), batch["tokens"]):
+        for leader, share, key, n, tokens in zip(*(batch[c].to_pylist() for c in ("leader", "share", "key", "n")), batch["tokens"]):
             own = tokens.values.to_numpy()
             if (leader, share) != now:
-                now, chief = (leader, share), np.sort(own)
+                now, chief, chief_n = (leader, share), own, n
             elif key != leader:
-                at = np.minimum(np.searchsorted(chief, own), len(chief) - 1)
-                found.append((leader, key, len(own), len(chief), len(own) + len(chief) - 2 * int((chief[at] == own).sum())))
+                end = min(s[-1] if len(s) < k else _LAST for s, k in ((own, n), (chief, chief_n)))
+                a, b = own[:np.searchsorted(own, end, side="right")], chief[:np.searchsorted(chief, end, side="right")]
+                same = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum()) if len(b) else 0
+                found.append((leader, key, n, chief_n, len(a) + len(b) - 2 * same + abs(n - len(a) - chief_n + len(b))))
         if found:
             yield _batch(**dict(zip(("leader", "key", "n", "leader_n", "apart"), zip(*found))))
 
@@ -226,7 +232,7 @@ def _may_be_similar(sketches: list[np.ndarray], n: np.ndarray, percent: int) ->
     Up to where the shorter of two sketches ends, both sets are known, so
     what differs there differs for good. Beyond, at least their sizes are known.
     """
-    ends = np.array([s[-1] if len(s) < k else np.iinfo(np.int64).max for s, k in zip(sketches, n)])
+    ends = np.array([s[-1] if len(s) < k else _LAST for s, k in zip(sketches, n)])
     known = np.stack([np.searchsorted(s, ends, side="right") for s in sketches])
     rest = n[:, None] - known
     return _similar(_in_common(sketches) + np.minimum(rest, rest.T), n, percent)
@@ -286,21 +292,34 @@ def _candidates(sketches: DataFrame, percent: int) -> DataFrame:
     return store(rare.unionByName(often.join(leaders, ["token", "band"]).where("key != leader").select("key", "leader")).distinct(), "candidates")
 
 
+def _compared(pairs: DataFrame, elements: DataFrame, percent: int, group_sets: int) -> DataFrame:
+    """How far apart the two sets of each pair (key, leader) are, and whether they are close enough to be linked.
+
+    Sets that follow one leader are shared out over tasks, each with a copy of the leader.
+    """
+    shares = store(pairs.groupBy("leader").agg(F.ceil(F.count("*") / group_sets).alias("shares")), "shares")
+    led = pairs.join(shares, "leader").select("leader", F.pmod(F.xxhash64("key"), "shares").alias("share"), "key", F.lit(1).alias("place"))
+    chiefs = shares.select("leader", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.col("leader").alias("key"), F.lit(0).alias("place"))
+    apart = (led.unionByName(chiefs).join(elements, "key").select("leader", "share", "place", "key", "n", "tokens").repartition("leader", "share")
+             .sortWithinPartitions("leader", "share", "place").mapInArrow(_apart_from_leader, "leader long, key long, n long, leader_n long, apart long"))
+    return store(apart.withColumn("close", F.expr(f"apart * {100 + percent} <= (n + leader_n) * {100 - percent}")), "apart")
+
+
 def set_links(docs: DataFrame, sets: DataFrame, counts: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, group_sets: int = GROUP_SETS,
               block_sets: int = BLOCK_SETS) -> DataFrame:
     """Links (a, b) between set keys, enough to join all sets with a Jaccard similarity of ``percent`` or more."""
     sketches = docs.select("text").mapInArrow(_sketches(size, percent, *_common_shingles(counts)), "key long, n long, tokens array<long>")
     sketches = store(sketches.withColumn("copy", F.expr("row_number() OVER (PARTITION BY key ORDER BY n)")).where("copy = 1").drop("copy"), "sketches")
-    pairs = _candidates(sketches, percent)
-    wanted = pairs.select("key").unionByName(pairs.select(F.col("leader").alias("key"))).distinct()
-    holders = store(sets.join(wanted, "key").groupBy("key").agg(F.min("doc_id").alias("holder")), "holders")
-    held = store(docs.join(holders, F.col("doc_id").eqNullSafe(F.col("holder"))).select("key", "text").mapInArrow(_read_sets(size), "key long, tokens array<long>"), "sets")
-    shares = store(pairs.groupBy("leader").agg(F.ceil(F.count("*") / group_sets).alias("shares")), "shares")
-    led = pairs.join(shares, "leader").select("leader", F.pmod(F.xxhash64("key"), "shares").alias("share"), "key", F.lit(1).alias("place"))
-    chiefs = shares.select("leader", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"), F.col("leader").alias("key"), F.lit(0).alias("place"))
-    apart = (led.unionByName(chiefs).join(held, "key").select("leader", "share", "place", "key", "tokens").repartition("leader", "share")
-             .sortWithinPartitions("leader", "share", "place").mapInArrow(_apart_from_leader, "leader long, key long, n long, leader_n long, apart long"))
-    apart = store(apart.withColumn("close", F.expr(f"apart * {100 + percent} <= (n + leader_n) * {100 - percent}")), "apart")
+
+    def whole(keys: DataFrame) -> DataFrame:
+        holders = store(sets.join(keys.distinct(), "key").groupBy("key").agg(F.min("doc_id").alias("holder")), "holders")
+        texts = docs.join(holders, F.col("doc_id").eqNullSafe(F.col("holder"))).select("key", "text")
+        return store(texts.mapInArrow(_read_sets(size), "key long, n long, tokens array<long>"), "sets")
+
+    rough = _compared(_candidates(sketches, percent), sketches, percent, group_sets)
+    likely = rough.where("close").select("key", "leader")
+    exact = _compared(likely, whole(likely.select("key").unionByName(likely.select(F.col("leader").alias("key")))), percent, group_sets)
+    apart = rough.where("NOT close").unionByName(exact)
     # A set that isn't close can only be similar to sets at about the same distance from the leader.
     far = store(apart.where("NOT close").groupBy("leader").agg(F.min("apart").alias("least"), F.max("n").alias("largest")), "far")
     reach = f"(n + least(largest, n * 100 / {percent})) * {100 - percent} / {100 + percent}"
@@ -318,7 +337,7 @@ def set_links(docs: DataFrame, sets: DataFrame, counts: DataFrame, size: int = S
                 .mapInArrow(_by_block(solve(percent), names), schema))
 
     likely = store(compare(dealt, sketches, _with_partner, "leader long, low long, high long, key long, n long, part long"), "likely")
-    found = compare(likely, held, _linked, "a long, b long")
+    found = compare(likely, whole(likely.select("key")), _linked, "a long, b long")
     return linked.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found)
 
 
