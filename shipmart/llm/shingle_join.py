@@ -28,12 +28,12 @@ from shipmart.llm.storage import store
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-#: Shingles counted in one go; at most half as many can be common.
+#: Shingles counted in one go; half as many are ranked by their number.
 COUNTED = 1 << 22
 #: Sets that one task compares with their leader, and sets in a block that is compared pair by pair.
 GROUP_SETS = 4096
 BLOCK_SETS = 256
-#: Common shingles are numbered from here, the hashes of the others stay below.
+#: Repeated shingles are numbered from here, the hashes of the others stay below.
 _COMMON = 1 << 62
 _LAST = (1 << 63) - 1
 _FACTOR, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -94,25 +94,32 @@ def _describe(size: int) -> Callable:
     return run
 
 
-def _common_shingles(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles that occur far more often than once per count, ascending, and the rank of each by its number.
+def _common_shingles(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
+    """Shingles that repeat, ascending, the rank of each by its number, and from which rank on they are very common.
 
     Each count leaves out single occurrences, so a number is too small by at most
     one per count; a row without a shingle stands for the count itself. Whatever the
-    data are, the common ones are at most half of COUNTED.
+    data are, no more than half of COUNTED shingles can be very common. The most
+    frequent of the others fill the table up to that size.
     """
-    least = 2 * counts.where("token IS NULL").count()
-    common = counts.where("token IS NOT NULL").groupBy("token").agg(F.sum("seen").alias("seen")).where(F.col("seen") > least).toArrow()
-    tokens, seen = (common[c].to_numpy() for c in ("token", "seen"))
-    tokens = tokens.astype(np.int64).view(np.uint64)
+    often = 2 * counts.where("token IS NULL").count()
+    known = store(counts.where("token IS NOT NULL").groupBy("token").agg(F.sum("seen").alias("seen")), "repeated")
+    least, room = often + 1, COUNTED // 2
+    for power, n in sorted(known.groupBy(F.floor(F.log2("seen")).alias("power")).count().collect(), reverse=True):
+        room -= n
+        least = min(least, 2 ** power) if room >= 0 else least
+    table = known.where(F.col("seen") >= least).toArrow()
+    tokens, seen = (table[c].to_numpy().astype(np.int64) for c in ("token", "seen"))
+    tokens = tokens.view(np.uint64)
     order = np.argsort(tokens)
+    tokens, seen = tokens[order], seen[order]
     rank = np.empty(len(tokens), np.int64)
-    rank[np.lexsort((tokens[order], seen[order]))] = np.arange(len(tokens))
-    return tokens[order], rank
+    rank[np.lexsort((tokens, seen))] = np.arange(len(tokens))
+    return tokens, rank, int((seen <= often).sum())
 
 
 def _ordered(tokens: np.ndarray, common: np.ndarray, rank: np.ndarray) -> np.ndarray:
-    """A set's shingles as ascending numbers in an order that all sets share: common ones last, the most common at the end."""
+    """A set's shingles as ascending numbers in an order that all sets share: repeated ones last, the most common at the end."""
     at = np.minimum(np.searchsorted(common, tokens), max(len(common) - 1, 0))
     known = common[at] == tokens if len(common) else np.zeros(len(tokens), bool)
     return np.concatenate([(tokens[~known] >> np.uint64(2)).view(np.int64), _COMMON + np.sort(rank[at[known]])])
@@ -280,16 +287,19 @@ def _linked(percent: int) -> Callable:
     return solve
 
 
-def _candidates(sketches: DataFrame, percent: int) -> DataFrame:
-    """(key, leader): every two similar sets have a leader in common, or one leads the other."""
+def _candidates(sketches: DataFrame, percent: int, often: int) -> DataFrame:
+    """(key, leader): every two similar sets have a leader in common, or one leads the other.
+
+    The lists of very common shingles, numbered from ``often`` on, don't go to single tasks.
+    """
     # Sizes in steps; the sets that can be similar are at most one step apart.
     band = F.floor(F.log("n") / (math.log(100 / percent) * 1.0001))
     entries = sketches.select("key", "n", band.alias("band"), F.posexplode("tokens").alias("place", "token"))
-    rare = (entries.where(F.col("token") < _COMMON).select("token", "key", "n", "place", "band").repartition("token").sortWithinPartitions("token")
+    rare = (entries.where(F.col("token") < often).select("token", "key", "n", "place", "band").repartition("token").sortWithinPartitions("token")
             .mapInArrow(_follow(percent), "key long, leader long"))
-    often = entries.where(F.col("token") >= _COMMON).select("token", "key", "n", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
-    leaders = store(often.groupBy("token", "band").agg(F.min(F.struct("n", "key")).alias("least")).select("token", "band", F.col("least.key").alias("leader")), "leaders")
-    return store(rare.unionByName(often.join(leaders, ["token", "band"]).where("key != leader").select("key", "leader")).distinct(), "candidates")
+    common = entries.where(F.col("token") >= often).select("token", "key", "n", F.explode(F.array("band", F.col("band") + 1)).alias("band"))
+    leaders = store(common.groupBy("token", "band").agg(F.min(F.struct("n", "key")).alias("least")).select("token", "band", F.col("least.key").alias("leader")), "leaders")
+    return store(rare.unionByName(common.join(leaders, ["token", "band"]).where("key != leader").select("key", "leader")).distinct(), "candidates")
 
 
 def _compared(pairs: DataFrame, elements: DataFrame, percent: int, group_sets: int) -> DataFrame:
@@ -308,7 +318,8 @@ def _compared(pairs: DataFrame, elements: DataFrame, percent: int, group_sets: i
 def set_links(docs: DataFrame, sets: DataFrame, counts: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT, group_sets: int = GROUP_SETS,
               block_sets: int = BLOCK_SETS) -> DataFrame:
     """Links (a, b) between set keys, enough to join all sets with a Jaccard similarity of ``percent`` or more."""
-    sketches = docs.select("text").mapInArrow(_sketches(size, percent, *_common_shingles(counts)), "key long, n long, tokens array<long>")
+    repeated, rank, often = _common_shingles(counts)
+    sketches = docs.select("text").mapInArrow(_sketches(size, percent, repeated, rank), "key long, n long, tokens array<long>")
     sketches = store(sketches.withColumn("copy", F.expr("row_number() OVER (PARTITION BY key ORDER BY n)")).where("copy = 1").drop("copy"), "sketches")
 
     def whole(keys: DataFrame) -> DataFrame:
@@ -316,7 +327,7 @@ def set_links(docs: DataFrame, sets: DataFrame, counts: DataFrame, size: int = S
         texts = docs.join(holders, F.col("doc_id").eqNullSafe(F.col("holder"))).select("key", "text")
         return store(texts.mapInArrow(_read_sets(size), "key long, n long, tokens array<long>"), "sets")
 
-    rough = _compared(_candidates(sketches, percent), sketches, percent, group_sets)
+    rough = _compared(_candidates(sketches, percent, _COMMON + often), sketches, percent, group_sets)
     likely = rough.where("close").select("key", "leader")
     exact = _compared(likely, whole(likely.select("key").unionByName(likely.select(F.col("leader").alias("key")))), percent, group_sets)
     apart = rough.where("NOT close").unionByName(exact)
