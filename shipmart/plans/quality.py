@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipmart.operators import marts, quality
+from shipmart.operators import marts, matching, process, quality
 from shipmart.plans import models as model_jobs
 from shipmart.plans.models import Models
 from shipmart.sources.tables import RAW_TABLES, dataset_root, publish
@@ -114,3 +114,26 @@ def warehouse_code_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     m = Models(spark, source_dir)
     return quality.warehouse_code_mismatch(m.stg_sales_orders(), m.stg_warehouse_events(), m.raw("warehouse_mapping"),
                                            m.raw("warehouse_number_mapping"))
+
+
+def orphan_invoice_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shipment that each unmatched invoice most likely belongs to."""
+    m = Models(spark, source_dir)
+    return matching.orphan_invoice_matches(m.stg_carrier_invoices(), m.tracked_shipments(), m.shipment_costs())
+
+
+def carrier_name_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The known carrier that each unresolved spelling most likely means."""
+    return matching.carrier_name_suggestions(unresolved_reference_report(spark, source_dir).where("kind = 'carrier'"),
+                                             Models(spark, source_dir).raw("carrier_mapping"))
+
+
+def status_at_promised_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The last warehouse step of each order by its requested delivery date."""
+    m = Models(spark, source_dir)
+    return process.status_at_promised_date(m.stg_sales_orders(), m.stg_warehouse_events())
+
+
+def order_process_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sequences of warehouse steps that orders take, and how often one step follows another."""
+    return process.order_process_variants(Models(spark, source_dir).stg_warehouse_events())

@@ -76,6 +76,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def set_aside(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder in the shared checkpoint folder and return a scan of it.
+
+    The scan doesn't depend on the plan behind ``df`` any more: a lost executor
+    costs a read of these files, not a new run of what made them.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 

@@ -176,3 +176,14 @@ def test_every_part_of_a_source_is_checked_and_read(spark, folder):
 def test_first_lines_may_be_long(spark, folder):
     write(f"{folder}/wide.csv", f"A,B\n{'x' * 3_000_000},y\n1,2\n")
     assert [tuple(r) for r in read_csv_raw(spark, f"{folder}/wide.csv", description_line=True).collect()] == [("1", "2")]
+
+
+def test_files_without_a_byte_are_found_and_kept(spark, folder, tmp_path_factory):
+    write(f"{folder}/carrier_invoices-1.csv", ",".join(specs.CARRIER_INVOICES.required_columns) + "\n")
+    for name in ("carrier_invoices-2.csv", "transportation_tracking.xlsx", ".hidden"):
+        open(f"{folder}/{name}", "w").close()
+    failures = validation.validate_sources(spark, folder, [specs.CARRIER_INVOICES, specs.TRANSPORT_TRACKING]).collect()
+    assert {r.file_name for r in failures} == {"carrier_invoices-2.csv", "transportation_tracking.xlsx"}
+    landed = files.land_files(spark, folder, str(tmp_path_factory.mktemp("landing"))).collect()
+    assert {r.file_name: r.length for r in landed if r.length == 0} == {"carrier_invoices-2.csv": 0, "transportation_tracking.xlsx": 0}
+    assert all(r.sha256 == hashlib.sha256(b"").hexdigest() for r in landed if r.length == 0)
