@@ -73,6 +73,11 @@ def _cost_per_order() -> Column:
     return F.try_divide(F.sum("freight_cost_jpy"), _freight_orders())
 
 
+def shows_delivery() -> Column:
+    """Whether a fact row shows any sign of delivery: a date, the status, or an invoice."""
+    return F.col("actual_delivery_date").isNotNull() | F.col("shipment_status").eqNullSafe(ACCEPTED_STATUSES[0]) | F.col("invoice_match_flag")
+
+
 def kpi_on_time_delivery_rate(fact: DataFrame) -> DataFrame:
     f = _on_time()
     return fact.agg(F.count(f).alias("delivered"), _flag_count(f).alias("on_time"),
@@ -342,9 +347,8 @@ def overdue_order_worklist(fact: DataFrame, orders: DataFrame) -> DataFrame:
     orders, all of which are in the fact, so that the fact is built only once.
     """
     as_of = orders.select(F.max("order_created_date")).scalar()
-    delivered = F.col("actual_delivery_date").isNotNull() | F.col("shipment_status").eqNullSafe(ACCEPTED_STATUSES[0]) | F.col("invoice_match_flag")
     last_step = F.coalesce(*[F.when(F.col(step).isNotNull(), F.lit(step)) for step in reversed(STEPS)])
-    return (fact.where(~delivered).withColumn("days_overdue", F.datediff(as_of, "requested_delivery_date")).where(F.col("days_overdue") > 0)
+    return (fact.where(~shows_delivery()).withColumn("days_overdue", F.datediff(as_of, "requested_delivery_date")).where(F.col("days_overdue") > 0)
             .select("shipment_id", "sales_order_id", "warehouse_id", "carrier_id", "shipment_status", "requested_delivery_date",
                     "days_overdue", last_step.alias("last_step")))
 
@@ -386,3 +390,17 @@ def late_delivery_causes(fact: DataFrame) -> DataFrame:
              .when(dispatch, "dispatch").when(transit, "transit").otherwise("neither"))
     return fact.where(F.col("delay_days") > 0).groupBy("warehouse_id", "carrier_id", cause.alias("cause")).agg(
         F.count(F.lit(1)).alias("late_shipments"), F.sum("delay_days").alias("total_delay_days"))
+
+
+def kpi_subtotals(fact: DataFrame) -> DataFrame:
+    """Delivery and cost KPIs for every choice of warehouse, carrier and order month, from all three down to the grand total.
+
+    A column that isn't grouped by is null and its all_ flag is true, which tells a
+    subtotal from a group of unknown ids. Rates and costs per order are computed anew
+    for each subtotal, since they don't add up.
+    """
+    by = {"warehouse_id": "all_warehouses", "carrier_id": "all_carriers", "order_month": "all_months"}
+    totals = fact.withColumn("order_month", F.trunc("order_date", "month")).cube(*by).agg(
+        *(F.grouping(c).cast("boolean").alias(flag) for c, flag in by.items()), F.count("*").alias("shipments"),
+        share(_on_time()).alias("on_time_delivery_rate"), F.count_if(F.col("delay_days") > 0).alias("late_shipments"), _cost_per_order().alias("shipping_cost_per_order"))
+    return totals.where("shipments > 0")

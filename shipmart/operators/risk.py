@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipmart.functions.measures import days_between
+from shipmart.operators.kpis import shows_delivery
 
 CATEGORICAL = ("carrier_id", "warehouse_id")
 NUMERIC = ("planned_transit_days", "request_slack_days", "order_to_ship_days", "dispatch_slack_days",
@@ -64,8 +65,8 @@ def training_rows(fact: DataFrame) -> DataFrame:
 
 
 def open_rows(fact: DataFrame) -> DataFrame:
-    """Shipped and not yet delivered."""
-    return risk_features(fact.where(F.col("ship_date").isNotNull() & F.col("actual_delivery_date").isNull()))
+    """Shipped and without any sign of delivery."""
+    return risk_features(fact.where(F.col("ship_date").isNotNull() & ~shows_delivery()))
 
 
 def risk_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:

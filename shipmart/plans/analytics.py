@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipmart.operators import kpis, risk
+from shipmart.operators import kpis, risk, timelines
 from shipmart.plans import models
 from shipmart.plans.models import Models
 
@@ -176,3 +176,18 @@ def monthly_freight_accruals(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_delivery_causes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether late deliveries lost their time in the warehouse, on the road or in the promise."""
     return kpis.late_delivery_causes(_fact(spark, source_dir))
+
+
+def kpi_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivery and cost KPIs by warehouse, carrier and month with every subtotal."""
+    return kpis.kpi_subtotals(_fact(spark, source_dir))
+
+
+def delivery_time_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per carrier the chance that a shipment is still undelivered after n days."""
+    return timelines.delivery_time_survival(_fact(spark, source_dir))
+
+
+def disruption_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipments on the road while their carrier delivered nothing to their city for days."""
+    return timelines.disruption_exposure(Models(spark, source_dir).fct_logistics_performance(("destination_city",)))

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipmart.operators import marts, matching, process, quality
+from shipmart.operators import marts, matching, process, quality, timelines
 from shipmart.plans import models as model_jobs
 from shipmart.plans.models import Models
-from shipmart.sources.tables import RAW_TABLES, dataset_root, publish
+from shipmart.sources.tables import RAW_TABLES, dataset_root, publish, set_aside
 
 
 def published_marts(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -33,10 +33,14 @@ def data_test_failing_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reconcile_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Seven labelled row counts through the build; the joined costs are stored once and read by the last two."""
+    """Seven labelled row counts through the build.
+
+    The last two read what they need of the joined costs from one stored copy. The
+    fact has the rows that resolving carriers and warehouses leaves.
+    """
     m = Models(spark, source_dir)
-    costs = publish(m.shipment_costs(), dataset_root(spark, source_dir), "intermediate", "shipment_costs")
-    fact = marts.fct_logistics_performance(costs, m.raw("carrier_mapping"), m.raw("warehouse_mapping"))
+    costs = set_aside(m.shipment_costs().select("invoice_match_status", "carrier_raw", "plant_code"), "costs")
+    fact = marts.resolve_warehouse(marts.resolve_carrier(costs, m.raw("carrier_mapping")), m.raw("warehouse_mapping"))
     return quality.reconcile(m.raw("raw_sales_orders"), m.stg_sales_orders(), m.stg_warehouse_events(),
                              m.stg_shipments(), m.stg_carrier_invoices(), costs, fact)
 
@@ -137,3 +141,8 @@ def status_at_promised_date(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_process_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sequences of warehouse steps that orders take, and how often one step follows another."""
     return process.order_process_variants(Models(spark, source_dir).stg_warehouse_events())
+
+
+def warehouse_work_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each warehouse's spells of unbroken work and the idle time between them."""
+    return timelines.warehouse_work_sessions(Models(spark, source_dir).stg_warehouse_events())

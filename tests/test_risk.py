@@ -14,8 +14,9 @@ def test_held_out_auc_and_scores(spark, sf_small):
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
     assert auc > 0.8
     scored = risk.score(model, risk.open_rows(fact))
-    open_count = fact.where(F.col("ship_date").isNotNull() & F.col("actual_delivery_date").isNull()).count()
-    assert scored.count() == open_count
+    delivered = F.col("actual_delivery_date").isNotNull() | F.col("invoice_match_flag") | F.coalesce(F.col("shipment_status") == "Delivered", F.lit(False))
+    assert scored.count() == fact.where(F.col("ship_date").isNotNull() & ~delivered).count() > 0
+    assert scored.join(fact.where("shipment_status = 'Delivered'"), ["shipment_id", "sales_order_id"], "left_semi").count() == 0
     bounds = scored.agg(F.min("late_probability"), F.max("late_probability")).first()
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
     fact.unpersist()
