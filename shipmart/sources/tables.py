@@ -103,14 +103,19 @@ def publish(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _found(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match ``pattern``, in order."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(f.getPath().toString() for f in found or ())
+
+
 def read_published(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
     """The current version of a published relation: the newest that was written to its end."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path(root, layer, name)}/version-*/_SUCCESS")
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    versions = sorted(f.getPath().getParent().toString() for f in found or ())
+    versions = _found(spark, f"{table_path(root, layer, name)}/version-*/_SUCCESS")
     if not versions:
         raise FileNotFoundError(f"{name} has not been published under {root}")
-    return spark.read.parquet(versions[-1])
+    return spark.read.parquet(versions[-1].removesuffix("/_SUCCESS"))
 
 
 def key_bucket(key: Column, digits: int = BLOCK_DIGITS) -> Column:
@@ -136,3 +141,33 @@ def read_if_any(spark: SparkSession, path: str) -> DataFrame | None:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
+
+
+def replace_buckets(df: DataFrame, path: str, bucket: str) -> None:
+    """Replace those buckets of the table at ``path`` that ``df`` has rows for, all at once.
+
+    The rows go to folders of their own. A list of the current folders is then
+    published, which is what readers follow: an update that stops half way changes
+    nothing, and ``df`` may read the table that it updates. Folders that are no
+    longer listed stay until you delete them. One update may run at a time.
+    """
+    spark = df.sparkSession
+    update = f"{path}/_update={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.hint("rebalance", F.col(bucket)).write.partitionBy(bucket).parquet(update)
+    current = {f.rsplit("/", 1)[1]: f for f in _current_folders(spark, path)}
+    current |= {f.rsplit("/", 1)[1]: f for f in _found(spark, f"{update}/{bucket}=*")}
+    publish(spark.createDataFrame([(f,) for f in current.values()], "folder string").coalesce(1), path, "_state", "folders")
+
+
+def _current_folders(spark: SparkSession, path: str) -> list[str]:
+    """One folder per bucket, so at most MOST_BUCKETS for buckets by ``key_bucket``."""
+    try:
+        return [r.folder for r in read_published(spark, path, "_state", "folders").collect()]
+    except FileNotFoundError:
+        return []
+
+
+def read_buckets(spark: SparkSession, path: str) -> DataFrame | None:
+    """A scan of a table that ``replace_buckets`` keeps; None if it has no rows yet."""
+    folders = _current_folders(spark, path)
+    return spark.read.option("basePath", path).parquet(*folders).drop("_update") if folders else None

@@ -8,8 +8,7 @@ the key, rewriting only the buckets the batch touched:
 
 1. rows of the touched buckets whose key was not updated are kept,
 2. the updated rows are added,
-3. the result is checkpointed (cutting it loose from the files it read) and
-   written with dynamic partition overwrite.
+3. the result is written beside the old buckets and takes their place in one step.
 
 Because the emitted rows carry complete values, replaying a batch after a
 failure writes the same buckets again: the sink is idempotent.
@@ -29,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shipmart.sources.tables import checkpoint_root, key_bucket, read_if_any, replace_partitions
+from shipmart.sources.tables import key_bucket, read_buckets, replace_buckets
 
 BUCKET_COLUMN = "_bucket"
 
@@ -50,10 +49,8 @@ def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str], bucket: Co
     ``bucket`` gives a row's bucket from its keys, as an int; by default it
     follows the first key.
     """
-    spark = updates.sparkSession
-    checkpoint_root(spark)
     updates = updates.withColumn(BUCKET_COLUMN, key_bucket(F.col(keys[0])) if bucket is None else bucket).persist()
-    current = read_if_any(spark, path)
+    current = read_buckets(updates.sparkSession, path)
     if current is None:
         merged = updates
     else:
@@ -63,13 +60,12 @@ def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str], bucket: Co
         same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_u_{k}")) for k in keys])
         kept = old.join(updated_keys, same_key, "left_anti")
         merged = kept.unionByName(updates.select(*current.columns))
-    merged = merged.checkpoint(eager=True)
+    replace_buckets(merged, path, BUCKET_COLUMN)
     updates.unpersist()
-    replace_partitions(merged, path, BUCKET_COLUMN)
 
 
 def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET_COLUMN)
+    return read_buckets(spark, path).drop(BUCKET_COLUMN)
 
 
 def start_upsert_stream(aggregated: DataFrame, path: str, keys: Sequence[str], checkpoint: str,

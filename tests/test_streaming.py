@@ -3,10 +3,12 @@
 The event and invoice rows are made up for the test.
 """
 
+import pytest
 from pyspark.sql import functions as F
 
 from shipmart.operators.intermediate import invoice_totals, shipment_milestones
 from shipmart.operators.staging import stg_carrier_invoices, stg_warehouse_events
+from shipmart.sources import tables
 from shipmart.streaming import jobs
 from shipmart.streaming.upsert import read_upserted, upsert_by_key
 from tests.oracle import normalise
@@ -71,3 +73,21 @@ def test_a_small_batch_leaves_most_files_alone(spark, tmp_path):
     assert len(before) >= 15
     assert len(before & set(after.inputFiles())) == len(before) - 1
     assert after.groupBy("n").count().orderBy("n").collect() == [(1, 195), (2, 5)]
+
+
+def test_an_update_that_stops_half_way_loses_nothing(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "t")
+    orders = spark.range(20).select(F.format_string("%010d", "id").alias("order_id"), F.lit(1).alias("n"))
+    upsert_by_key(orders, path, ["order_id"])
+    changed = orders.where("order_id < '0000000005'").withColumn("n", F.lit(2))
+
+    def stop(*_):
+        raise RuntimeError("the machine went away")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(tables, "publish", stop)
+        with pytest.raises(RuntimeError):
+            upsert_by_key(changed, path, ["order_id"])
+    assert read_upserted(spark, path).groupBy("n").count().collect() == [(1, 20)]
+    upsert_by_key(changed, path, ["order_id"])
+    assert read_upserted(spark, path).groupBy("n").count().orderBy("n").collect() == [(1, 15), (2, 5)]
