@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipmart.operators import kpis, risk, timelines
+from shipmart.operators import changes, kpis, risk, timelines
 from shipmart.plans import models
 from shipmart.plans.models import Models
 
@@ -191,3 +191,18 @@ def delivery_time_survival(spark: SparkSession, source_dir: str) -> DataFrame:
 def disruption_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shipments on the road while their carrier delivered nothing to their city for days."""
     return timelines.disruption_exposure(Models(spark, source_dir).fct_logistics_performance(("destination_city",)))
+
+
+def carrier_delay_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The day on which each carrier's delivery delays changed for good."""
+    return changes.carrier_delay_shifts(_fact(spark, source_dir))
+
+
+def customer_late_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose latest deliveries keep arriving late, and since when."""
+    return changes.customer_late_streaks(Models(spark, source_dir).fct_logistics_performance(("customer_id",)))
+
+
+def shipment_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The dated history of every shipment's invoice match status."""
+    return changes.shipment_status_history(Models(spark, source_dir).shipment_costs())

@@ -8,8 +8,9 @@ computed once however many tests read it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shipmart.operators import marts, matching, process, quality, timelines
+from shipmart.operators import marts, matching, payments, process, quality, timelines
 from shipmart.plans import models as model_jobs
 from shipmart.plans.models import Models
 from shipmart.sources.tables import RAW_TABLES, dataset_root, publish, set_aside
@@ -146,3 +147,16 @@ def order_process_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 def warehouse_work_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each warehouse's spells of unbroken work and the idle time between them."""
     return timelines.warehouse_work_sessions(Models(spark, source_dir).stg_warehouse_events())
+
+
+def freight_payment_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Decide for every carrier invoice whether to pay or hold it.
+
+    Publishes the invoices to pay and, apart from them, those held and why. A rerun
+    decides all invoices anew and replaces both lists, so nothing is paid twice.
+    """
+    m = Models(spark, source_dir)
+    decided = set_aside(payments.freight_payment_run(m.stg_carrier_invoices(), m.stg_shipments()), "payments")
+    root, pay = dataset_root(spark, source_dir), F.col("decision") == payments.PAY
+    to_pay = publish(decided.where(pay), root, "payments", "invoices_to_pay")
+    return to_pay.unionByName(publish(decided.where(~pay), root, "payments", "held_invoices"))

@@ -16,8 +16,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shipmart.operators.intermediate import milestone_aggregates
-from shipmart.operators.staging import stg_carrier_invoices, stg_warehouse_events
-from shipmart.streaming.upsert import start_upsert_stream
+from shipmart.operators.payments import unbilled_shipments
+from shipmart.operators.staging import stg_carrier_invoices, stg_shipments, stg_warehouse_events
+from shipmart.sources.tables import key_bucket, read_buckets, replace_buckets
+from shipmart.streaming.upsert import BUCKET_COLUMN, start_upsert_stream
+
+#: A delivery should have been billed this many days later.
+BILLING_DAYS = 30
+DELIVERY_COLUMNS = ("shipment_ref_standardized", "sales_document_id", "carrier_raw", "actual_delivery_date", "freight_cost_jpy")
 
 
 def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
@@ -94,3 +100,45 @@ def stream_invoice_totals(spark: SparkSession, folder: str, schema: StructType,
     session = stream_session(spark, state_partitions)
     return start_upsert_stream(invoice_totals_stream(arrivals(session, folder, schema, files_per_batch)), table,
                                ["shipment_ref_standardized"], checkpoint)
+
+
+def update_unbilled(arrived: DataFrame, path: str) -> None:
+    """Take new deliveries and invoices into the table of open deliveries at ``path``.
+
+    The table holds each distinct delivery without an invoice, and one row per billed
+    reference with its latest posting date, so that a delivery which arrives after its
+    invoice stays off the list. Taking the same rows twice changes nothing.
+    """
+    ref = "shipment_ref_standardized"
+    rows = arrived.withColumn(BUCKET_COLUMN, key_bucket(F.col(ref))).persist()
+    current, known = read_buckets(arrived.sparkSession, path), rows
+    if current is not None:
+        known = rows.unionByName(current.join(F.broadcast(rows.select(BUCKET_COLUMN).distinct()), BUCKET_COLUMN, "left_semi"))
+    billed = known.where("is_invoice").groupBy(BUCKET_COLUMN, ref).agg(F.max("posting_date").alias("posting_date"), F.max("is_invoice").alias("is_invoice"))
+    still_open = unbilled_shipments(known.where("NOT is_invoice").distinct(), billed.select(ref))
+    replace_buckets(still_open.unionByName(billed, allowMissingColumns=True), path, BUCKET_COLUMN)
+    rows.unpersist()
+
+
+def read_unbilled(spark: SparkSession, path: str) -> DataFrame:
+    """The deliveries without an invoice BILLING_DAYS days before the latest posting."""
+    table = read_buckets(spark, path)
+    latest = table.agg(F.max("posting_date").alias("latest"))
+    return (table.where("NOT is_invoice").join(F.broadcast(latest), F.col("actual_delivery_date") < F.date_sub("latest", BILLING_DAYS))
+            .select(*DELIVERY_COLUMNS))
+
+
+def stream_unbilled_shipments(spark: SparkSession, tracking_folder: str, tracking_schema: StructType, invoice_folder: str,
+                              invoice_schema: StructType, table: str, checkpoint: str,
+                              files_per_batch: int | None = None) -> StreamingQuery:
+    """Keep the deliveries that no carrier has billed current as tracking rows and invoices arrive.
+
+    Both may arrive in any order and at any distance, so open deliveries wait in the
+    table that ``read_unbilled`` reads, not in streaming state with a time limit.
+    """
+    delivered = (stg_shipments(arrivals(spark, tracking_folder, tracking_schema, files_per_batch))
+                 .where("actual_delivery_date IS NOT NULL").select(*DELIVERY_COLUMNS).withColumn("is_invoice", F.lit(False)))
+    posted = (stg_carrier_invoices(arrivals(spark, invoice_folder, invoice_schema, files_per_batch))
+              .select("shipment_ref_standardized", "posting_date").withColumn("is_invoice", F.lit(True)))
+    return (delivered.unionByName(posted, allowMissingColumns=True).writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda batch, _: update_unbilled(batch, table)).trigger(availableNow=True).start())
