@@ -16,7 +16,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipmart.llm.loser_tree import merge_runs
@@ -24,7 +24,9 @@ from shipmart.llm.storage import new_folder, steady_sample, store
 
 #: Shorter payloads are always written out.
 LEAST_SHARED_BYTES = 100
+#: Most records of an archive, and most payload bytes unless one page alone has more.
 FILE_RECORDS = 5_000
+FILE_BYTES = 1 << 28
 #: Captures that one range of the index should hold, and pages whose keys set the bounds.
 RANGE_CAPTURES = 50_000
 BOUND_PAGES = 4_096
@@ -42,15 +44,21 @@ def url_key(url: str | None) -> str:
     return ",".join(reversed(host.split("."))) + ")" + slash + path
 
 
-def archive_records(pages: DataFrame, captured_at: str = CAPTURED_AT) -> DataFrame:
-    """One column with the text of each page's WARC record.
+def _capture_time(captured_at: str | Column) -> Column:
+    """The given time, or that of each page; pages without one get CAPTURED_AT."""
+    return F.coalesce(F.lit(captured_at).cast("string"), F.lit(CAPTURED_AT))
+
+
+def archive_records(pages: DataFrame, captured_at: str | Column = CAPTURED_AT) -> DataFrame:
+    """The text of each page's WARC record, and the size of its page in bytes.
 
     ``pages`` is (page_id, url, html). Of equal payloads of at least
     LEAST_SHARED_BYTES the smallest page_id is the response and the others
     revisit it; so do rows without an id, while rows that repeat the smallest id
     are responses too. Null html is an empty payload.
     """
-    rows = pages.select(F.col("page_id").cast("long"), F.coalesce(F.regexp_replace("url", r"[\r\n]", ""), F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
+    rows = pages.select(F.col("page_id").cast("long"), F.coalesce(F.regexp_replace("url", r"[\r\n]", ""), F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"),
+                        _capture_time(captured_at).alias("captured_at"))
     rows = rows.withColumns({"digest": F.sha2("html", 256), "size": F.octet_length("html")})
     shared = rows.where(F.col("size") >= LEAST_SHARED_BYTES).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
     shared = store(shared.where("n > 1 AND first IS NOT NULL").select("digest", "first"), "shared-payloads")
@@ -59,18 +67,34 @@ def archive_records(pages: DataFrame, captured_at: str = CAPTURED_AT) -> DataFra
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size").cast("string"), F.lit("\r\n\r\n"))
     block = F.concat(http, F.when(F.col("again"), "").otherwise(F.col("html")))
     profile = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\nWARC-Refers-To: <urn:page:"
-    return rows.withColumn("block", block).select(F.concat(
+    return rows.withColumn("block", block).select("size", F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(F.col("again"), "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), name, F.lit(">\r\nWARC-Target-URI: "), F.col("url"), F.lit(f"\r\nWARC-Date: {captured_at}\r\n"),
+        F.lit("\r\nWARC-Record-ID: <urn:page:"), name, F.lit(">\r\nWARC-Target-URI: "), F.col("url"), F.lit("\r\nWARC-Date: "), F.col("captured_at"), F.lit("\r\n"),
         F.when(F.col("again"), F.concat(F.lit(profile), F.col("first").cast("string"), F.lit(">\r\n"))).otherwise(""),
         F.lit("WARC-Payload-Digest: sha256:"), F.col("digest"), F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "),
         F.octet_length("block").cast("string"), F.lit("\r\n\r\n"), F.col("block")).alias("record"))
 
 
-def write_archives(pages: DataFrame, folder: str, captured_at: str = CAPTURED_AT) -> None:
-    """Write ``pages`` as gzip-compressed WARC files into a new folder."""
-    (archive_records(pages, captured_at).write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
-     .option("maxRecordsPerFile", FILE_RECORDS).text(folder))
+def _doublings(size: Column) -> Column:
+    """How often the usual size of a page must double to reach this one; at most 31 times."""
+    over = F.floor((size - 1) / F.lit(FILE_BYTES // FILE_RECORDS))
+    return F.when(over > 0, F.length(F.bin(over))).otherwise(0)
+
+
+def write_archives(pages: DataFrame, folder: str, captured_at: str | Column = CAPTURED_AT) -> None:
+    """Write ``pages`` as gzip-compressed WARC files of bounded length into a new folder.
+
+    Pages go by size: a class holds those up to twice as large as the class before,
+    and its archives take half as many records. Few tables have more than one class.
+    """
+    size = F.octet_length(F.coalesce("html", F.lit("")))
+    classes = [row[0] for row in pages.select(_doublings(size)).distinct().collect()]
+    for k in sorted(classes) or [0]:
+        records = archive_records(pages, captured_at)
+        if len(classes) > 1:
+            records = records.where(_doublings(F.col("size")) == k)
+        (records.select("record").write.mode("append").option("lineSep", "\r\n\r\n").option("compression", "gzip")
+         .option("maxRecordsPerFile", max(1, FILE_RECORDS >> k)).text(folder))
 
 
 def _page(name: str | None) -> int | None:
@@ -140,10 +164,12 @@ def capture_index(spark: SparkSession, folder: str, bounds: list[tuple]) -> Data
     return ranged.mapInArrow(merged, ", ".join(f"{name} {kind}" for name, kind in _CAPTURE))
 
 
-def archive_pages(pages: DataFrame, folder: str | None = None, captured_at: str = CAPTURED_AT) -> DataFrame:
+def archive_pages(pages: DataFrame, folder: str | None = None, captured_at: str | Column = CAPTURED_AT) -> DataFrame:
     """Write ``pages`` (page_id, url, html) to archives, read them back and return the index of their captures.
 
-    One row per page, repeated rows included; an empty table gives no rows. The
+    One row per page, repeated rows included; an empty table gives no rows.
+    ``captured_at`` is a time for all pages, or a column of ``pages`` with ISO times in
+    UTC, which gives each URL its history. The
     archives stay in ``folder``, a new one in the shared checkpoint folder by
     default. Other columns are ignored.
     """
@@ -151,7 +177,8 @@ def archive_pages(pages: DataFrame, folder: str | None = None, captured_at: str
     folder = folder or new_folder(spark, "archives")
     write_archives(pages, folder, captured_at)
     total = pages.count()
-    sample = steady_sample(pages.select(F.col("page_id").cast("long"), "url"), total, BOUND_PAGES, "page_id", "url").collect()
-    keys = sorted(_order((url_key(r.url), captured_at, r.page_id)) for r in sample)
+    sample = steady_sample(pages.select(F.col("page_id").cast("long"), "url", _capture_time(captured_at).alias("captured_at")),
+                           total, BOUND_PAGES, "page_id", "url").collect()
+    keys = sorted(_order((url_key(r.url), r.captured_at, r.page_id)) for r in sample)
     ranges = min(-(-total // RANGE_CAPTURES), len(keys))
     return capture_index(spark, folder, [keys[i * len(keys) // ranges] for i in range(1, ranges)])

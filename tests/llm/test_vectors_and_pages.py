@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from shipmart.llm import inner_product_join, neighbour_forest, url_rules, web_archive
 from shipmart.llm.loser_tree import merge_runs
@@ -105,3 +106,22 @@ def test_cascade_is_exact_over_its_universe(spark):
     listed = spark.range(0, 3000, 7).selectExpr("concat('k', id) AS key")
     cascade = url_rules.build_cascade(listed, spark.range(3000).selectExpr("concat('k', id) AS key"))
     assert all((f"k{i}" in cascade) == (i % 7 == 0) for i in range(3000)) and len(cascade.levels) > 1
+
+
+def test_each_address_has_its_history(spark):
+    rows = [(i, f"https://shop.example/{i % 3}", f"<p>{i}</p>", f"20{10 + 7 * i % 30}-01-01T00:00:00Z" if i else None) for i in range(30)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, seen string").repartition(4)
+    got = [(r.url, r.captured_at, r.page_id) for r in web_archive.archive_pages(pages, captured_at=F.col("seen")).collect()]
+    assert got == sorted((url, seen or web_archive.CAPTURED_AT, i) for i, url, _, seen in rows)
+
+
+def test_archives_of_large_pages_hold_fewer(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(web_archive, "FILE_RECORDS", 8)
+    monkeypatch.setattr(web_archive, "FILE_BYTES", 8000)
+    sizes = [0, 1, 999, 1000, 1001, 2000, 2001, 4000, 4001, 8000, 8001, 50_000] * 3
+    rows = [(i, f"http://a.example/{i}", chr(97 + i % 26) * n if n else None) for i, n in enumerate(sizes)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    monkeypatch.setattr(web_archive, "LEAST_SHARED_BYTES", 1 << 30)
+    got = web_archive.archive_pages(pages, str(tmp_path / "archives")).groupBy("file").agg(F.sum("payload_bytes").alias("bytes"), F.collect_list("page_id").alias("ids")).collect()
+    assert sorted(i for r in got for i in r.ids) == list(range(len(sizes)))
+    assert all(r.bytes <= 8000 or len(r.ids) == 1 for r in got)
