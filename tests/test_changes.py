@@ -13,15 +13,19 @@ FACT = ("sales_order_id", "shipment_id", "carrier_id", "hours", "delay_days")
 DAY = dt.date(2025, 1, 1)
 
 
-def plain_changes(new, old):
-    out = {}
-    for pair in {r[:2] for r in new + old}:
-        now, then = ([r for r in rows if r[:2] == pair] for rows in (new, old))
-        columns = ",".join(c for i, c in enumerate(FACT) if Counter(r[i] for r in now) != Counter(r[i] for r in then))
+def plain_changes_of(columns, at, new, old):
+    """{pair: (change, changed columns)}; ``at`` gives the places of a row's order and shipment."""
+    sides, out = ({}, {}), {}
+    for side, rows in zip(sides, (new, old)):
+        for r in rows:
+            side.setdefault(tuple(r[i] for i in at), []).append(r)
+    for pair in sides[0].keys() | sides[1].keys():
+        now, then = (side.get(pair, []) for side in sides)
+        changed = ",".join(c for i, c in enumerate(columns) if Counter(r[i] for r in now) != Counter(r[i] for r in then))
         if not then or not now:
             out[pair] = ("added" if now else "removed", None)
-        elif columns:
-            out[pair] = ("changed", columns)
+        elif changed:
+            out[pair] = ("changed", changed)
     return out
 
 
@@ -36,7 +40,8 @@ def test_changes_count_repeats_and_nulls(spark):
     old += new[:30]
     frames = [spark.createDataFrame(rows, "sales_order_id string, shipment_id string, carrier_id string, hours double, delay_days int") for rows in (new, old)]
     got = fact_change_report(*frames).collect()
-    assert {tuple(r[:2]): tuple(r[2:]) for r in got} == plain_changes(new, old) and len(got) == len(plain_changes(new, old))
+    want = plain_changes_of(FACT, (0, 1), new, old)
+    assert {tuple(r[:2]): tuple(r[2:]) for r in got} == want and len(got) == len(want)
     assert fact_change_report(frames[0], frames[0]).count() == 0
 
 
