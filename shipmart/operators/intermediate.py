@@ -9,6 +9,7 @@ into the shuffle.
 
 from __future__ import annotations
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,43 +41,58 @@ ORDERS_WITH_SHIPMENTS_COLUMNS = (
 INVOICE_TOTAL_COLUMNS = ("invoice_count", "total_invoiced_amount_jpy", "first_invoice_date")
 SHIPMENT_COSTS_COLUMNS = ORDERS_WITH_SHIPMENTS_COLUMNS + INVOICE_TOTAL_COLUMNS + ("invoice_match_status",)
 
-# A key is hot if it holds more than this share of all rows, so there are fewer than 1 / HOT_SHARE of them.
-HOT_SHARE = 1e-4
-# Keys with fewer rows than this fit in any task.
-HOT_KEY_ROWS = 100_000
+# Rows of one join key that a single task may receive; keys with more are dealt out.
+KEY_ROWS = 1_000_000
+# Rows that the broadcast table of such keys can have at most: they are held by hash, not by name.
+KEY_PLACES = 1 << 20
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
-    """Non-NULL values of the text column ``key`` that hold too many rows for one task."""
-    return hot_keys_by_column(df, [key], min_rows)[key]
+def _place(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(KEY_PLACES))
 
 
-def hot_keys_by_column(df: DataFrame, columns: list[str], min_rows: int = HOT_KEY_ROWS) -> dict[str, list]:
+def hot_keys(df: DataFrame, key: str, key_rows: int = KEY_ROWS) -> DataFrame | None:
+    """Into how many shares the rows of frequent values of the text column ``key`` are to be dealt, for ``join_unique``."""
+    return hot_keys_by_column(df, [key], key_rows)[key]
+
+
+def hot_keys_by_column(df: DataFrame, columns: list[str], key_rows: int = KEY_ROWS) -> dict[str, DataFrame | None]:
     """``hot_keys`` for several text columns of one table, counted in a single pass.
 
-    The counts combine on the map side. Since each hot key holds more than
-    HOT_SHARE of the rows, at most 1 / HOT_SHARE values a column reach the driver,
-    whatever the data look like.
+    Each result is (_place, _shares), or None if no value has more than
+    ``key_rows`` rows. Values whose hashes share a place take the larger number of
+    shares, so a result has at most KEY_PLACES rows, however many values are hot.
     """
-    least = max(min_rows, int(df.count() * HOT_SHARE))
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("_column"), F.col(c).alias("_value")) for c in columns]))
-    found = (df.select(pairs.alias("_p")).select("_p._column", "_p._value").where(F.col("_value").isNotNull())
-             .groupBy("_column", "_value").count().where(F.col("count") > least).collect())
-    return {c: [r["_value"] for r in found if r["_column"] == c] for c in columns}
-
-
-def join_unique(big: DataFrame, unique: DataFrame, key: str, how: str, hot: list) -> DataFrame:
-    """``big`` joined to ``unique`` (at most one row per key), hot keys split from the shuffle.
-
-    Rows of the hot keys join a broadcast of their few partner rows, so no
-    task receives a hot key's rows; all other rows take the shuffle join.
+    counts = (df.select(pairs.alias("_p")).select("_p._column", "_p._value").where(F.col("_value").isNotNull())
+              .groupBy("_column", "_value").agg(F.count("*").alias("_rows")).where(F.col("_rows") > key_rows))
+    shares = F.ceil(F.max("_rows") / F.lit(max(key_rows, 1))).alias("_shares")
+    found = counts.groupBy("_column", _place("_value").alias("_place")).agg(shares).toArrow()
+    by_column = {c: found.filter(pc.equal(found["_column"], c)).select(["_place", "_shares"]) for c in columns}
+    return {c: df.sparkSession.createDataFrame(t) if t.num_rows else None for c, t in by_column.items()}
+
+
+def join_unique(big: DataFrame, unique: DataFrame, key: str, how: str, hot: DataFrame | None,
+                spread_by: tuple[str, ...] = ()) -> DataFrame:
+    """``big`` joined to ``unique`` (at most one row per key), with the rows of hot keys dealt out over tasks.
+
+    ``hot`` comes from ``hot_keys``. Each share of a hot key gets its own copy of
+    the partner row, and ``big`` is read once. Rows are dealt by the columns
+    ``spread_by`` (all, if none are named) and by the partition that they come
+    from, so repeated rows spread too and a task that runs again deals alike.
     """
-    if not hot:
+    if hot is None:
         return big.join(unique, key, how)
-    is_hot = F.col(key).isin(*hot)
-    cold = big.where(~is_hot | F.col(key).isNull()).join(unique, key, how)
-    warm = big.where(is_hot).join(F.broadcast(unique.where(is_hot)), key, how)
-    return cold.unionByName(warm)
+    shares = F.coalesce("_shares", F.lit(1))
+
+    def dealt(df: DataFrame, share: Column) -> DataFrame:
+        placed = df.withColumn("_place", _place(key)).join(F.broadcast(hot), "_place", "left")
+        return placed.withColumn("_share", share).drop("_place", "_shares")
+
+    row = F.xxhash64(*(spread_by or big.columns), F.spark_partition_id())
+    left = dealt(big, F.pmod(row, shares))
+    right = dealt(unique, F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)))
+    return left.join(right, [key, "_share"], how).drop("_share")
 
 
 def milestone_aggregates(step: Column, at: Column, quantity: Column, warehouse: Column) -> list[Column]:
@@ -117,26 +133,25 @@ def join_milestones(orders: DataFrame, milestones: DataFrame) -> DataFrame:
     return orders.join(milestones, "sales_document_id", "left")
 
 
-def join_shipments(orders: DataFrame, shipments: DataFrame, hot_orders: list | None = None) -> DataFrame:
+def join_shipments(orders: DataFrame, shipments: DataFrame, hot_orders: DataFrame | None = None) -> DataFrame:
     """Every tracking row of each order, and one row with empty tracking for the rest.
 
     ``orders`` must carry non-NULL ids (one row each). Written as an inner
-    join plus an anti join rather than one left join: tracking rows of hot
-    orders then join a broadcast of those few orders instead of piling into
-    one task, and the anti join only needs each order id once (the distinct
-    ids combine before their shuffle). Both joins start from the same orders,
-    so that shuffle is computed once and reused.
+    join plus an anti join rather than one left join: the tracking rows of hot
+    orders (``hot_orders``, see ``hot_keys``) can then be dealt out over tasks,
+    and the anti join only needs each order id once (the distinct ids combine
+    before their shuffle). Without hot orders both joins start from the same
+    shuffle, which is computed once and reused.
     """
-    if hot_orders is None:
-        hot_orders = hot_keys(shipments, "sales_document_id")
-    tracked = join_unique(shipments, orders, "sales_document_id", "inner", hot_orders)
+    tracked = join_unique(shipments, orders, "sales_document_id", "inner", hot_orders,
+                          ("shipment_ref_standardized", "ship_date", "freight_cost_jpy"))
     tracked_ids = shipments.select("sales_document_id").where(F.col("sales_document_id").isNotNull()).distinct()
     untracked = orders.join(tracked_ids, "sales_document_id", "left_anti")
     return tracked.unionByName(untracked, allowMissingColumns=True)
 
 
 def orders_with_shipments(orders: DataFrame, milestones: DataFrame, shipments: DataFrame,
-                          hot_orders: list | None = None) -> DataFrame:
+                          hot_orders: DataFrame | None = None) -> DataFrame:
     """One wide row per order and tracking row; backlog orders survive.
 
     An order without an id matches neither milestones nor tracking (NULL never
@@ -151,29 +166,27 @@ def orders_with_shipments(orders: DataFrame, milestones: DataFrame, shipments: D
     return joined.unionByName(without_id, allowMissingColumns=True).select(*ORDERS_WITH_SHIPMENTS_COLUMNS)
 
 
-def join_invoices(rows: DataFrame, totals: DataFrame, hot_refs: list | None = None) -> DataFrame:
+def join_invoices(rows: DataFrame, totals: DataFrame, hot_refs: DataFrame | None = None) -> DataFrame:
     """Add invoice totals by cleaned reference; the totals are unique, so no fan-out.
 
     NULL references never match; they get a synthetic key that no digits-only
-    reference can equal, which spreads them across tasks. Hot references
-    (``hot_refs``, found from ``rows`` when not given) join a broadcast of
-    their totals.
+    reference can equal, which spreads them across tasks. Rows of hot references
+    (``hot_refs``, see ``hot_keys``) are dealt out over tasks.
     """
     ref = F.col("shipment_ref_standardized")
-    if hot_refs is None:
-        hot_refs = hot_keys(rows, "shipment_ref_standardized")
     spread = F.xxhash64("sales_document_id", "carrier_raw", "ship_date", "freight_cost_jpy", "destination_city")
     keyed = rows.withColumn("_ref_key", F.coalesce(ref, F.concat(F.lit("~"), spread.cast("string"))))
     right = totals.where(ref.isNotNull()).select(
         ref.alias("_ref_key"), *INVOICE_TOTAL_COLUMNS)
-    return join_unique(keyed, right, "_ref_key", "left", hot_refs).drop("_ref_key")
+    return join_unique(keyed, right, "_ref_key", "left", hot_refs,
+                       ("sales_document_id", "ship_date", "freight_cost_jpy")).drop("_ref_key")
 
 
-def shipment_costs(rows: DataFrame, totals: DataFrame, hot_refs: list | None = None) -> DataFrame:
+def shipment_costs(rows: DataFrame, totals: DataFrame, hot_refs: DataFrame | None = None) -> DataFrame:
     """Invoice totals and match status for every order-shipment row.
 
-    Pass ``hot_refs`` (for example ``hot_keys`` over the cleaned tracking
-    rows) when ``rows`` is an expensive plan rather than a stored table.
+    ``hot_refs`` are the ``hot_keys`` of the cleaned tracking rows, which carry
+    every reference that ``rows`` can hold.
     """
     joined = join_invoices(rows, totals, hot_refs)
     status = invoice_match_status("invoice_count", "actual_delivery_date", "ship_date")

@@ -65,7 +65,7 @@ class Models:
     def invoice_totals(self) -> DataFrame:
         return intermediate.invoice_totals(self.stg_carrier_invoices())
 
-    def hot_tracking_keys(self) -> dict[str, list]:
+    def hot_tracking_keys(self) -> dict[str, DataFrame | None]:
         """Hot order ids and shipment references of the tracking rows, counted once per instance.
 
         Tracking rows carry every reference an order-shipment row can hold, so

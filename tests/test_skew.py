@@ -1,7 +1,7 @@
 """A hot order and hot references (a third of all rows) give exact results.
 
 The rows are made up for the test. Hot keys are found with small thresholds,
-so their rows take the broadcast path while the rest take the shuffle join.
+so that their rows are dealt out over tasks.
 """
 
 import contextlib
@@ -48,6 +48,15 @@ def plain_left_joins(orders, milestones, shipments, totals):
         *intermediate.ORDERS_WITH_SHIPMENTS_COLUMNS, *intermediate.INVOICE_TOTAL_COLUMNS)
 
 
+def hot_places(hot):
+    return {r["_place"]: r["_shares"] for r in hot.collect()}
+
+
+def places_of(spark, keys):
+    frame = spark.createDataFrame([(k,) for k in keys], "k string")
+    return {r[0] for r in frame.select(intermediate._place("k")).collect()}
+
+
 def test_hot_keys_keep_exact_results_under_skew_splitting(spark):
     saved = {k: spark.conf.get(k, None) for k in SKEW_CONF}
     for k, v in SKEW_CONF.items():
@@ -58,12 +67,15 @@ def test_hot_keys_keep_exact_results_under_skew_splitting(spark):
         milestones = intermediate.shipment_milestones(staging.stg_warehouse_events(raw_events))
         shipments = staging.stg_shipments(raw_tracking)
         totals = intermediate.invoice_totals(staging.stg_carrier_invoices(raw_invoices))
-        hot_orders = intermediate.hot_keys(shipments, "sales_document_id", min_rows=100)
-        hot_refs = intermediate.hot_keys(shipments, "shipment_ref_standardized", min_rows=20)
-        assert hot_orders == ["0000"] and sorted(hot_refs) == [str(9000 + j) for j in range(7)]
+        hot_orders = intermediate.hot_keys(shipments, "sales_document_id", key_rows=100)
+        hot_refs = intermediate.hot_keys(shipments, "shipment_ref_standardized", key_rows=20)
+        refs = places_of(spark, [str(9000 + j) for j in range(7)])
+        assert hot_places(hot_orders) == dict.fromkeys(places_of(spark, ["0000"]), 3)
+        assert set(hot_places(hot_refs)) == refs and min(hot_places(hot_refs).values()) == 2
         both = intermediate.hot_keys_by_column(shipments, ["sales_document_id", "shipment_ref_standardized"],
-                                               min_rows=20)
-        assert both["sales_document_id"] == ["0000"] and sorted(both["shipment_ref_standardized"]) == sorted(hot_refs)
+                                               key_rows=20)
+        assert set(hot_places(both["sales_document_id"])) == places_of(spark, ["0000"])
+        assert hot_places(both["shipment_ref_standardized"]) == hot_places(hot_refs)
         rows_ = intermediate.orders_with_shipments(orders, milestones, shipments, hot_orders)
         costs = intermediate.shipment_costs(rows_, totals, hot_refs)
         got = costs.drop("invoice_match_status")
@@ -92,8 +104,28 @@ def test_many_hot_keys_give_exact_results(spark):
     orders, shipments = staging.stg_sales_orders(orders), staging.stg_shipments(tracking)
     milestones = intermediate.shipment_milestones(staging.stg_warehouse_events(events))
     totals = intermediate.invoice_totals(staging.stg_carrier_invoices(invoices))
-    hot = intermediate.hot_keys_by_column(shipments, ["sales_document_id", "shipment_ref_standardized"], min_rows=0)
-    assert len(hot["sales_document_id"]) == 151 and len(hot["shipment_ref_standardized"]) == 157
+    hot = intermediate.hot_keys_by_column(shipments, ["sales_document_id", "shipment_ref_standardized"], key_rows=0)
+    assert hot["sales_document_id"].count() == 151 and hot["shipment_ref_standardized"].count() == 157
     rows = intermediate.orders_with_shipments(orders, milestones, shipments, hot["sales_document_id"])
     costs = intermediate.shipment_costs(rows, totals, hot["shipment_ref_standardized"]).drop("invoice_match_status")
     assert normalise(costs.collect()) == normalise(plain_left_joins(orders, milestones, shipments, totals).collect())
+
+
+def test_no_task_gets_more_than_its_share_of_a_key(spark):
+    """Even equal rows are dealt out, and keys below the limit stay as they are."""
+    big = spark.range(0, 8000, 1, 8).selectExpr("if(id % 4 = 0, cast(id as string), 'hot') AS k", "id % 2 AS x")
+    unique = big.select("k").distinct().selectExpr("k", "length(k) AS n")
+    hot = intermediate.hot_keys(big, "k", key_rows=500)
+    assert hot.count() == 1 and intermediate.hot_keys(big, "k", key_rows=6000) is None
+    for how in ("inner", "left", "left_anti"):
+        got = intermediate.join_unique(big, unique.where("k != '8'"), "k", how, hot)
+        assert normalise(got.collect()) == normalise(big.join(unique.where("k != '8'"), "k", how).collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        joined = intermediate.join_unique(big, unique, "k", "inner", hot).where("k = 'hot'")
+        loads = joined.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(loads) >= 4 and sum(r["count"] for r in loads) == 6000
