@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -128,8 +129,8 @@ def _cut_stretches(window: int):
                 cuts = [text[i:j + window] for i, j in zip(found["first"].to_pylist(), found["last"].to_pylist())]
                 same = pa.array(np.zeros(len(cuts), np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [one["id"].take(same), one["digest"].take(same), found["at"], found["first"], found["last"], found["gram"], found["copies"], pa.array(cuts, pa.binary())],
-                    ["id", "digest", "at", "first", "last", "gram", "copies", "bytes"])
+                    [one["id"].take(same), one["digest"].take(same), found["at"], found["first"], found["last"], found["gram"], found["copies"], found["share"], pa.array(cuts, pa.binary())],
+                    ["id", "digest", "at", "first", "last", "gram", "copies", "share", "bytes"])
     return run
 
 
@@ -159,7 +160,8 @@ def repeated_windows(data: np.ndarray, ends: np.ndarray, left: np.ndarray, last:
 def _sort_stretches(window: int, most: int):
     """Read stretches ordered by gram; yield the repeated window starts of those that stand alone.
 
-    Grams with more than ``most`` stretches yield a hash for every window instead.
+    Stretches with a share above zero belong to grams with more than ``most`` of
+    them. They yield a hash for every window instead.
     """
     names = ["id", "digest", "first", "last", "window", "alone"]
 
@@ -183,45 +185,31 @@ def _sort_stretches(window: int, most: int):
                                              + [pa.array(hashes), pa.array([x["copies"] == 1] * len(starts))], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, large = None, None
+        held = None
         for batch in batches:
             rows = pa.Table.from_batches([batch])
-            grams = rows["gram"].to_numpy()
-            if large is not None:
-                n = int((grams == large).sum())
-                yield from spell_out(rows.slice(0, n))
-                rows = rows.slice(n)
-                if not rows.num_rows:
-                    continue
-                large = None
-            rows = pa.concat_tables([held, rows]) if held is not None else rows
-            grams = rows["gram"].to_numpy()
-            whole = int(np.searchsorted(grams, grams[-1]))
+            dealt = pc.greater(rows["share"], 0)
+            yield from spell_out(rows.filter(dealt))
+            rows = rows.filter(pc.invert(dealt))
+            held = pa.concat_tables([held, rows]) if held is not None else rows
+            # Rows that the corpus holds several times bring each of their stretches as often.
+            stretch = np.stack([held[c].to_numpy() for c in ("gram", "id", "digest", "at")])
+            held = held.filter(pa.array(np.r_[True, (np.diff(stretch) != 0).any(0)][:held.num_rows]))
+            grams = held["gram"].to_numpy()
+            whole = int(np.searchsorted(grams, grams[-1])) if len(grams) else 0
             if whole >= most // 2:
-                yield from split(rows.slice(0, whole))
-                rows = rows.slice(whole)
-            elif rows.num_rows - whole > most:
-                if whole:
-                    yield from split(rows.slice(0, whole))
-                yield from spell_out(rows.slice(whole))
-                large, rows = grams[-1], None
-            held = rows
+                yield from split(held.slice(0, whole))
+                held = held.slice(whole)
         if held is not None:
             yield from split(held)
 
     def split(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         """Solve whole grams in runs of bounded size."""
-        grams = rows["gram"].to_numpy()
-        start = 0
+        grams, start = rows["gram"].to_numpy(), 0
         while start < len(grams):
-            end = min(start + most, len(grams))
-            if end < len(grams):
-                end = int(np.searchsorted(grams, grams[end])) if grams[end] == grams[end - 1] else end
-            if end <= start:
-                end = int(np.searchsorted(grams, grams[start], "right"))
-                yield from spell_out(rows.slice(start, end - start))
-            else:
-                yield solve(rows.slice(start, end - start))
+            end = start + most
+            end = int(np.searchsorted(grams, grams[end])) if end < len(grams) else len(grams)
+            yield solve(rows.slice(start, end - start))
             start = end
 
     return run
@@ -233,11 +221,14 @@ def repeated_starts(docs: DataFrame, window: int = WINDOW, sort_rows: int = SORT
     # Stored, so that the join below reads two plain tables and Spark can split a stretch that occurs very often.
     kinds = store(found.groupBy("gram", "around").agg(F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("id", "digest", "at", "first", "last"))), "stretches")
     whole = found.join(kinds.where("copies > 1").select("gram", "around"), ["gram", "around"]).select("id", "digest", "first", "last")
-    others = kinds.withColumn("kinds", F.expr("count(*) OVER (PARTITION BY gram)")).where("kinds > 1")
-    wanted = others.groupBy("id", "digest").agg(F.collect_list(F.struct("at", "first", "last", "gram", "copies")).alias("found"))
+    grams = store(kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1"), "grams")
+    # Stretches of a very common gram are dealt out; those of any other gram meet in one task, where they are sorted.
+    share = F.when(F.col("kinds") > sort_rows, F.pmod(F.xxhash64("around"), F.lit(1 << 20)) + 1).otherwise(0).cast("int").alias("share")
+    others = kinds.join(grams, "gram").select("id", "digest", F.struct("at", "first", "last", "gram", "copies", share).alias("found"))
+    wanted = others.groupBy("id", "digest").agg(F.collect_list("found").alias("found"))
     cut = docs.join(wanted, ["id", "digest"]).mapInArrow(
-        _cut_stretches(window), "id long, digest long, at int, first int, last int, gram long, copies long, bytes binary")
-    sorted_ = store(cut.repartition("gram").sortWithinPartitions("gram").mapInArrow(
+        _cut_stretches(window), "id long, digest long, at int, first int, last int, gram long, copies long, share int, bytes binary")
+    sorted_ = store(cut.repartition("gram", "share").sortWithinPartitions("gram", "id", "digest", "at").mapInArrow(
         _sort_stretches(window, sort_rows), "id long, digest long, first int, last int, window long, alone boolean"), "repeats")
     windows = sorted_.where("window IS NOT NULL")
     twice = windows.groupBy("window").count().where("count > 1").select("window")

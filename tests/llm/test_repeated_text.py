@@ -30,6 +30,22 @@ def test_report_equals_plain_search(spark, monkeypatch, sort_rows):
     assert sorted(map(tuple, got), key=str) == plain_report(odd_texts(), 200)
 
 
+def test_rows_that_occur_very_often(spark):
+    """More copies of one row than a sort may hold, beside texts that share only a part of it."""
+    random = np.random.default_rng(11)
+    words = ["".join(map(chr, random.integers(97, 123, 300))) for _ in range(4)]
+    rows = [(1, words[0] + words[1])] * 12 + [(2, words[2] + words[0]), (3, words[1] + words[3]), (4, words[3][:250] + words[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    starts = repeated_text.repeated_starts
+    saved = starts.__defaults__
+    starts.__defaults__ = (200, 5)
+    try:
+        got = repeated_text.repeated_text_report(docs).collect()
+    finally:
+        starts.__defaults__ = saved
+    assert sorted(map(tuple, got), key=str) == plain_report(rows, 200)
+
+
 def test_removal_keeps_rows_and_columns(spark):
     docs = documents(spark)
     got = repeated_text.remove_repeated_text(docs)
