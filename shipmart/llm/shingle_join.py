@@ -322,8 +322,10 @@ def set_links(docs: DataFrame, sets: DataFrame, counts: DataFrame, size: int = S
     sketches = docs.select("text").mapInArrow(_sketches(size, percent, repeated, rank), "key long, n long, tokens array<long>")
     sketches = store(sketches.withColumn("copy", F.expr("row_number() OVER (PARTITION BY key ORDER BY n)")).where("copy = 1").drop("copy"), "sketches")
 
+    firsts = store(sets.groupBy("key").agg(F.min("doc_id").alias("holder")), "firsts")
+
     def whole(keys: DataFrame) -> DataFrame:
-        holders = store(sets.join(keys.distinct(), "key").groupBy("key").agg(F.min("doc_id").alias("holder")), "holders")
+        holders = store(firsts.join(keys.distinct(), "key"), "holders")
         texts = docs.join(holders, F.col("doc_id").eqNullSafe(F.col("holder"))).select("key", "text")
         return store(texts.mapInArrow(_read_sets(size), "key long, n long, tokens array<long>"), "sets")
 
