@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shipmart.llm import inner_product_join, neighbour_forest, url_rules, web_archive
@@ -31,8 +32,9 @@ def plain_best(scores, ids, queries):
     return out
 
 
-def test_highest_products_equal_plain_search(spark):
-    got = inner_product_join.highest_products(table(spark, vector_rows()), group_queries=3, block_rows=150).collect()
+@pytest.mark.parametrize("block_rows", [150, 7])
+def test_highest_products_equal_plain_search(spark, block_rows):
+    got = inner_product_join.highest_products(table(spark, vector_rows()), block_rows=block_rows).collect()
     ids = np.array([*range(600), 650])
     data = np.floor(256 * np.array([dict(vector_rows()[:-1])[i] for i in ids], np.float64)).astype(np.int64)
     asked = np.flatnonzero(ids % 50 == 0)
@@ -42,6 +44,19 @@ def test_highest_products_equal_plain_search(spark):
     assert inner_product_join.highest_products(table(spark, [])).count() == 0
 
 
+def test_far_groups_are_left_out_and_near_ones_are_not():
+    random = np.random.default_rng(3)
+    centres = np.eye(6) * 1000
+    data = np.round(np.repeat(centres, 50, 0) + random.normal(0, 20, (300, 6)))
+    pivots = inner_product_join.Pivots(data[::50], (data ** 2).sum(1).max())
+    away, asked = pivots.to_data(data), pivots.to_queries(data)
+    own, group = away.argmin(1), asked.argmin(1)
+    radius, reach = (np.array([d.min(1)[g == p].max(initial=-1) for p in range(6)]) for d, g in ((away, own), (asked, group)))
+    matter = inner_product_join.groups_that_matter(pivots, radius, reach, np.sort(away, 0)[5])
+    best = np.argsort(-(data @ data.T), axis=1)[:, :6]
+    assert matter[group[:, None], own[best]].all() and matter.sum() < 36
+
+
 def test_products_beyond_a_float_are_exact():
     big = np.array([[2 ** 40 + 1, 3]])
     assert inner_products_of(big, np.array([[2 ** 15 + 1, 5]])) == (2 ** 40 + 1) * (2 ** 15 + 1) + 15
