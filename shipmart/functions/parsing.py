@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 # Characters removed from both ends before a value is parsed.
 WHITESPACE = " \t\n\r\f\u000b"
 
-# Shapes accepted by the parsers, matched against the whole (trimmed) text.
-DOTTED_DATE = r"^\d{1,2}\.\d{1,2}\.\d{4}\z"
-DOTTED_TIMESTAMP = r"^\d{1,2}\.\d{1,2}\.\d{4} \d{1,2}:\d{1,2}:\d{1,2}\z"
-SLASH_MONTH_FIRST = r"^\d{1,2}/\d{1,2}/\d{4}\z"
-SLASH_YEAR_FIRST = r"^\d{4}/\d{1,2}/\d{1,2}\z"
+# Shapes accepted by the parsers, matched against the whole (trimmed) text. Dates have no
+# year 0, which no calendar has (and clients cannot represent).
+DOTTED_DATE = r"(\d{1,2})\.(\d{1,2})\.((?!0000)\d{4})"
+DOTTED_TIMESTAMP = DOTTED_DATE + r" (\d{1,2}:\d{1,2}:\d{1,2})"
+SLASH_MONTH_FIRST = r"(\d{1,2})/(\d{1,2})/((?!0000)\d{4})"
+SLASH_YEAR_FIRST = r"((?!0000)\d{4})/(\d{1,2})/(\d{1,2})"
 DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Spreadsheet serial day numbers count days after this date (45842 is 2025-07-04).
@@ -39,9 +40,13 @@ def strip_whitespace(c: str | Column) -> Column:
     return F.btrim(as_column(c), F.lit(WHITESPACE))
 
 
-def calendar_date(d: Column) -> Column:
-    """``d`` unless it falls in year 0, which no calendar has (and clients cannot represent)."""
-    return F.when(F.year(d) >= 1, d)
+def _rearranged(c: Column, shape: str, order: str, kind: str) -> Column:
+    """Text of ``shape`` with its parts put in the ``order`` of an ISO ``kind`` and cast to it, else NULL.
+
+    A cast reads ISO text many times faster than a date pattern does. Text of
+    another shape keeps the mark in front of it, so that the cast can't read it.
+    """
+    return F.regexp_replace(F.concat(F.lit("#"), c), f"^#{shape}\\z", order).try_cast(kind)
 
 
 def parse_dotted_date(c: str | Column) -> Column:
@@ -50,25 +55,16 @@ def parse_dotted_date(c: str | Column) -> Column:
     ``04.07.2025`` and ``4.7.2025`` give 2025-07-04; ``31.02.2025``, year
     ``0000``, ISO text and ``TBD`` give NULL.
     """
-    s = strip_whitespace(c)
-    return F.when(s.rlike(DOTTED_DATE), calendar_date(F.try_to_date(s, "d.M.yyyy")))
+    return _rearranged(strip_whitespace(c), DOTTED_DATE, "$3-$2-$1", "date")
 
 
 def parse_dotted_timestamp(c: str | Column) -> Column:
     """day.month.year hour:minute:second (24-hour clock) as a zone-free timestamp.
 
-    The date part is parsed as a date and the time of day is added as a
-    day-time interval, so the value is the same wall-clock time in every
-    session time zone, including inside daylight-saving gaps. Invalid or
-    differently shaped text is NULL.
+    The value is the same wall-clock time in every session time zone, including
+    inside daylight-saving gaps. Invalid or differently shaped text is NULL.
     """
-    s = strip_whitespace(c)
-    parts = F.split(s, " ", 2)
-    clock = F.split(F.get(parts, 1), ":")
-    hour, minute, second = (F.get(clock, i).try_cast("int") for i in range(3))
-    valid = s.rlike(DOTTED_TIMESTAMP) & (hour < 24) & (minute < 60) & (second < 60)
-    day = calendar_date(F.try_to_date(F.get(parts, 0), "d.M.yyyy"))
-    return F.when(valid, day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour, minute, second))
+    return _rearranged(strip_whitespace(c), DOTTED_TIMESTAMP, "$3-$2-$1 $4", "timestamp_ntz")
 
 
 def parse_number(c: str | Column) -> Column:
@@ -116,7 +112,7 @@ def parse_mixed_date(c: str | Column) -> Column:
     """
     s = as_column(c)
     return F.coalesce(
-        F.when(s.rlike(SLASH_MONTH_FIRST), calendar_date(F.try_to_date(s, "M/d/yyyy"))),
-        F.when(s.rlike(SLASH_YEAR_FIRST), calendar_date(F.try_to_date(s, "yyyy/M/d"))),
+        _rearranged(s, SLASH_MONTH_FIRST, "$3-$1-$2", "date"),
+        _rearranged(s, SLASH_YEAR_FIRST, "$1-$2-$3", "date"),
         excel_serial_to_date(s),
     )

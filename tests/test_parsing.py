@@ -100,3 +100,11 @@ def test_odd_line_ends_and_digits_give_null(spark):
     assert [r[0] is None for r in times.select(P.parse_dotted_timestamp(F.col("v"))).collect()] == [True, True, False]
     numbers = spark.createDataFrame([("１２３",), ("٣",), ("0e0.",), ("12.",)], "v string")
     assert [r[0] for r in numbers.select(P.parse_number(F.col("v"))).collect()] == [None, None, None, 12]
+
+
+def test_dates_are_read_by_one_cast(spark):
+    """A date pattern that is tried again for each check of a value takes most of the time of a job over events."""
+    texts = spark.createDataFrame([("4.7.2025 1:2:3",)], "t string")
+    for parse in (P.parse_dotted_date, P.parse_dotted_timestamp, P.parse_mixed_date):
+        plan = texts.select(parse("t").alias("d"))._jdf.queryExecution().analyzed().toString()
+        assert "to_date" not in plan and "gettimestamp" not in plan
