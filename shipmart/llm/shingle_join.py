@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipmart.llm.components import connected_components, smallest_ids
-from shipmart.llm.storage import store
+from shipmart.llm.storage import likely_rows, store
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -326,10 +326,12 @@ def set_links(docs: DataFrame, sets: DataFrame, counts: DataFrame, size: int = S
 
     def whole(keys: DataFrame) -> DataFrame:
         holders = store(firsts.join(keys.distinct(), "key"), "holders")
-        texts = docs.join(holders, F.col("doc_id").eqNullSafe(F.col("holder"))).select("key", "text")
+        held = likely_rows(docs, "doc_id", holders.select("holder"))
+        texts = held.join(holders, F.col("doc_id").eqNullSafe(F.col("holder"))).select("key", "text")
         return store(texts.mapInArrow(_read_sets(size), "key long, n long, tokens array<long>"), "sets")
 
-    rough = _compared(_candidates(sketches, percent, _COMMON + often), sketches, percent, group_sets)
+    pairs = _candidates(sketches, percent, _COMMON + often)
+    rough = _compared(pairs, likely_rows(sketches, "key", pairs.select(F.explode(F.array("key", "leader")).alias("key"))), percent, group_sets)
     likely = rough.where("close").select("key", "leader")
     exact = _compared(likely, whole(likely.select("key").unionByName(likely.select(F.col("leader").alias("key")))), percent, group_sets)
     apart = rough.where("NOT close").unionByName(exact)
@@ -349,7 +351,8 @@ def set_links(docs: DataFrame, sets: DataFrame, counts: DataFrame, size: int = S
         return (rows.join(elements.select("key", "tokens"), "key").select(*block, "key", "n", "part", "tokens").repartition(*block).sortWithinPartitions(*block)
                 .mapInArrow(_by_block(solve(percent), names), schema))
 
-    likely = store(compare(dealt, sketches, _with_partner, "leader long, low long, high long, key long, n long, part long"), "likely")
+    near = likely_rows(sketches, "key", left.join(blocks, "leader", "left_semi").select("key"))
+    likely = store(compare(dealt, near, _with_partner, "leader long, low long, high long, key long, n long, part long"), "likely")
     found = compare(likely, whole(likely.select("key")), _linked, "a long, b long")
     return linked.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found)
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from shipmart.sources.tables import checkpoint_root
 
+#: Words of 64 bits in the bit map of ``likely_rows``, and so the most rows that are broadcast for it.
+MAP_WORDS = 1 << 20
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path of its own for one run, inside the shared checkpoint folder."""
@@ -26,6 +29,23 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def likely_rows(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """``df`` without most of the rows whose ``column`` isn't among ``keys`` (one column of the same type, nulls count).
+
+    Put before a join of wide rows with few keys, it keeps the others out of the
+    shuffle. The keys are marked by hash in a bit map of fixed size, so a few rows
+    too many stay, but none that has a partner is lost.
+    """
+    def place(name: str) -> str:
+        return f"pmod(xxhash64({name}), {64 * MAP_WORDS}L)"
+
+    key = keys.columns[0]
+    marks = keys.select(F.expr(place(key)).alias("_place")).groupBy(F.expr("_place DIV 64").alias("_word"))
+    marks = store(marks.agg(F.expr("bit_or(shiftleft(1L, CAST(_place % 64 AS INT)))").alias("_marks")), "marks")
+    placed = df.withColumn("_word", F.expr(f"{place(column)} DIV 64")).join(F.broadcast(marks), "_word")
+    return placed.where(f"getbit(_marks, CAST({place(column)} % 64 AS INT)) = 1").select(*df.columns)
+
+
 def steady_sample(df: DataFrame, total: int, rows: int, *keys: str) -> DataFrame:
     """At most ``rows`` of the ``total`` rows, those with the smallest hashes of ``keys``.
 
