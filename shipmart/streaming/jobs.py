@@ -115,7 +115,8 @@ def update_unbilled(arrived: DataFrame, path: str) -> None:
     if current is not None:
         known = rows.unionByName(current.join(F.broadcast(rows.select(BUCKET_COLUMN).distinct()), BUCKET_COLUMN, "left_semi"))
     billed = known.where("is_invoice").groupBy(BUCKET_COLUMN, ref).agg(F.max("posting_date").alias("posting_date"), F.max("is_invoice").alias("is_invoice"))
-    still_open = unbilled_shipments(known.where("NOT is_invoice").distinct(), billed.select(ref))
+    # Most deliveries are billed, so repeats are looked for among the few that are left.
+    still_open = unbilled_shipments(known.where("NOT is_invoice"), billed.select(ref)).distinct()
     replace_buckets(still_open.unionByName(billed, allowMissingColumns=True), path, BUCKET_COLUMN)
     rows.unpersist()
 

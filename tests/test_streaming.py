@@ -91,3 +91,23 @@ def test_an_update_that_stops_half_way_loses_nothing(spark, tmp_path, monkeypatc
     assert read_upserted(spark, path).groupBy("n").count().collect() == [(1, 20)]
     upsert_by_key(changed, path, ["order_id"])
     assert read_upserted(spark, path).groupBy("n").count().orderBy("n").collect() == [(1, 15), (2, 5)]
+
+
+def test_deliveries_meet_their_invoices_before_repeats_are_removed(spark, tmp_path, monkeypatch):
+    """Made-up deliveries, each three times; every other one is billed."""
+    plans, compare = [], jobs.unbilled_shipments
+
+    def watched(deliveries, billed):
+        plans.append(deliveries._jdf.queryExecution().optimizedPlan().toString())
+        return compare(deliveries, billed)
+
+    monkeypatch.setattr(jobs, "unbilled_shipments", watched)
+    rows = spark.range(60).selectExpr(
+        "string(id % 20) AS shipment_ref_standardized", "string(id % 20) AS sales_document_id", "'carrier' AS carrier_raw",
+        "DATE'2025-01-01' AS actual_delivery_date", "5L AS freight_cost_jpy", "false AS is_invoice")
+    posted = spark.range(0, 20, 2).selectExpr("string(id) AS shipment_ref_standardized", "DATE'2025-07-01' AS posting_date", "true AS is_invoice")
+    for _ in range(2):
+        jobs.update_unbilled(rows.unionByName(posted, allowMissingColumns=True), str(tmp_path / "t"))
+        left = [int(r.sales_document_id) for r in jobs.read_unbilled(spark, str(tmp_path / "t")).collect()]
+        assert sorted(left) == list(range(1, 20, 2))
+    assert not any("Aggregate" in plan.split("InMemoryRelation")[0] for plan in plans)
